@@ -56,3 +56,8 @@ def diff(spark_rows, duck_rows, limit: int = 5) -> str:
         f"spark rows {sum(a.values())}, reference rows {sum(b.values())}; "
         f"only in spark: {only_spark}; only in reference: {only_duck}"
     )
+
+
+def same_rows(a, b) -> bool:
+    """True when two collections of rows are equal as multisets (nulls allowed)."""
+    return Counter(tuple(r) for r in a) == Counter(tuple(r) for r in b)
