@@ -32,30 +32,34 @@ def with_dense_id(
     df: DataFrame,
     id_col: str,
     order_cols: Sequence[str],
-    tiebreak_cols: Sequence[str] = (),
     deduplicate: bool = False,
+    carry_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Number rows 0 to n-1 in ascending order of ``order_cols`` (nulls first).
 
-    The numbering is dense and does not depend on how the input is partitioned,
-    so a rerun on the same input gives the same ids. ``tiebreak_cols`` extend
-    the ordering (they are dropped from the result) so that rows equal in
-    ``order_cols`` still get a repeatable order. With ``deduplicate`` the rows
-    are made distinct over all columns on the way, reusing the same shuffle.
+    The numbering is dense and does not depend on how the input is
+    partitioned. Rows equal in every ``order_cols`` column get consecutive
+    ids in some order; since such rows are identical in the result, a rerun
+    gives the same table. With ``deduplicate`` the rows are first made
+    distinct over all columns, ``carry_cols`` included; the carried columns
+    only take part in that step and are then dropped (the fact table keeps
+    raw rows apart that convert to equal rows this way).
 
     Plan: one range shuffle over the ordering columns (Spark samples the
-    bounds), a sort inside each partition, a reliable checkpoint so that the
-    row positions are fixed, then per-partition counts turned into offsets.
-    The offsets table has one row per partition, a bounded size, so it is
+    bounds); equal rows share a range, so the distinct needs no second
+    shuffle; a sort inside each partition; a reliable checkpoint that fixes
+    each row's position; then per-partition counts turned into offsets. The
+    offsets table has one row per partition, a bounded size, so it is
     broadcast. No step moves all rows into one task.
     """
     ensure_context_checkpoint(df.sparkSession)
-    keys = [F.col(c).asc_nulls_first() for c in [*order_cols, *tiebreak_cols]]
+    keys = [F.col(c).asc_nulls_first() for c in order_cols]
     ranged = df.repartitionByRange(*keys)
     if deduplicate:
         ranged = ranged.distinct()
     positioned = (
-        ranged.sortWithinPartitions(*keys)
+        ranged.drop(*carry_cols)
+        .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
         .checkpoint(eager=True)
@@ -65,4 +69,4 @@ def with_dense_id(
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     numbered = positioned.join(F.broadcast(offsets), "_part").withColumn(id_col, F.col("_offset") + F.col("_pos"))
-    return numbered.drop("_part", "_pos", "_offset", *tiebreak_cols)
+    return numbered.drop("_part", "_pos", "_offset")

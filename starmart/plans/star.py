@@ -181,8 +181,8 @@ def fact_visit_expressions() -> list:
 def fact_immigration(arrivals: DataFrame) -> DataFrame:
     """One row per distinct raw visit record, converted, with a dense ``immigration_id``.
 
-    The raw values ride along as tie-breakers: distinct raw rows that convert
-    to equal rows (cicid 1.1 and 1.2) stay separate and still get repeatable ids.
+    Distinctness is taken on the raw values, which ride along until then:
+    raw rows that convert to equal rows (cicid 1.1 and 1.2) stay separate.
     """
     raw = [f"_raw_{c}" for c in FACT_SOURCE_COLUMNS]
     rows = arrivals.select(
@@ -190,7 +190,7 @@ def fact_immigration(arrivals: DataFrame) -> DataFrame:
         *[F.col(c).alias(r) for c, r in zip(FACT_SOURCE_COLUMNS, raw)],
     )
     spec = FACT_IMMIGRATION
-    numbered = with_dense_id(rows, spec.id_col, _order_columns(spec), tiebreak_cols=raw, deduplicate=True)
+    numbered = with_dense_id(rows, spec.id_col, _order_columns(spec), deduplicate=True, carry_cols=raw)
     return numbered.select(*spec.columns)
 
 
