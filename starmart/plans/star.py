@@ -35,6 +35,7 @@ from starmart.functions.conversions import (
     text_to_date,
     text_to_float,
     text_to_int,
+    trim_space,
 )
 from starmart.operators.keys import with_dense_id
 from starmart.operators.lines import label_entries, latest_label_per_code, lines_from_bodies
@@ -302,3 +303,22 @@ def state_code(label_files: DataFrame) -> DataFrame:
 
 def mode_code_table(label_files: DataFrame) -> DataFrame:
     return code_table(parse_label_entries(label_files), MODE_BLOCK, "mode")
+
+
+def port_dimension(city_code: DataFrame) -> DataFrame:
+    """Ports with their label split at the last comma: ``place`` and ``state_code`` for domestic ports.
+
+    Labels without a comma name places abroad; they keep the whole label as
+    ``place`` and no state.
+    """
+    label = F.col("city")
+    domestic = label.contains(",")
+    place = F.when(domestic, trim_space(F.regexp_extract(label, r"^(.*),[^,]*$", 1))).otherwise(label)
+    state = F.when(domestic, trim_space(F.regexp_extract(label, r",([^,]*)$", 1)))
+    return city_code.select(
+        F.col("code").alias("port_code"),
+        label.alias("label"),
+        place.alias("place"),
+        state.alias("state_code"),
+        domestic.alias("is_domestic"),
+    )

@@ -8,11 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.jobs import cli, staging, warehouse
+from starmart.jobs import cli, monthly, staging, warehouse
 from starmart.operators import checks
 from starmart.plans import labels as label_plans
 from starmart.plans import star
-from starmart.plans.arrivals import fact_visit_expressions
 from starmart.sinks.catalog import create_database_if_absent, create_table_if_absent, load_parquet_into_table as load
 from starmart.sinks.files import read_staged, table_location, write_parquet_partitioned
 from starmart.session import scratch_path
@@ -170,27 +169,9 @@ def load_parquet_into_table(spark: SparkSession, root: str) -> DataFrame:
 def refresh_reporting_month(spark: SparkSession, root: str, year: int = 2016, month: int = 6) -> DataFrame:
     """Rebuild one reporting month of a month-partitioned fact table; returns that month's rows."""
     table = scratch_path(spark, "fact_by_month")
-    return rebuild_month(inputs.read_arrivals(spark, root), table, year, month)
-
-
-def rebuild_month(arrivals: DataFrame, table_path: str, year: int, month: int) -> DataFrame:
-    """Replace the ``(year, month)`` partition of a fact table partitioned by reporting month.
-
-    The month filter reaches the Parquet scan; dynamic partition overwrite
-    replaces only the one partition, so every other month's files stay as
-    they were. Returns the partition's rows as read back.
-    """
-    spark = arrivals.sparkSession
-    raw = arrivals.where((F.col("i94yr") == float(year)) & (F.col("i94mon") == float(month)))
-    rows = raw.select(*star.FACT_SOURCE_COLUMNS).distinct().select(*fact_visit_expressions()[:-1])
-    (
-        rows.withColumn("report_year", F.lit(year))
-        .withColumn("report_month", F.lit(month))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_year", "report_month")
-        .parquet(table_path)
-    )
-    stored = spark.read.parquet(table_path)
-    month_rows = stored.where((F.col("report_year") == year) & (F.col("report_month") == month))
-    return month_rows.drop("report_year", "report_month")
+    return monthly.refresh_reporting_month(inputs.read_arrivals(spark, root), table, year, month)
+
+
+def port_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Ports of entry with their label split into place and state, and a domestic flag."""
+    return star.port_dimension(star.city_code(inputs.read_label_files(spark, root)))

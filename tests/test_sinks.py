@@ -6,9 +6,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from starmart.jobs.monthly import refresh_reporting_month
 from starmart.plans.star import FACT_IMMIGRATION
 from starmart.sinks.catalog import create_database_if_absent, create_table_if_absent, load_parquet_into_table
 from starmart.sinks.files import read_staged, table_location, write_parquet_partitioned
+from starmart.sources import inputs
 
 STATES = ["NY", None, "", "99", "a/b", " qa", "x.y"]
 
@@ -55,3 +57,17 @@ def test_load_matches_columns_by_name_and_appends(spark, tmp_path):
     assert "state_code_partition" not in table.columns
     got = sorted((r["immigration_id"], r["state_code"], r["country"]) for r in table.where(F.col("cic_id") == 0).collect())
     assert got == [(0, "NY", "United States")] * 2
+
+
+def test_month_refresh_leaves_other_months_untouched(spark, sf0001, tmp_path):
+    arrivals = inputs.read_arrivals(spark, sf0001)
+    table = str(tmp_path / "by_month")
+    refresh_reporting_month(arrivals, table, 2016, 5)
+    may = {p.name: p.read_bytes() for p in (tmp_path / "by_month" / "report_year=2016" / "report_month=5").iterdir()}
+    june = refresh_reporting_month(arrivals, table, 2016, 6).count()
+    again = refresh_reporting_month(arrivals, table, 2016, 6).count()
+    assert june == again > 0
+    after = {p.name: p.read_bytes() for p in (tmp_path / "by_month" / "report_year=2016" / "report_month=5").iterdir()}
+    assert after == may
+    months = {p.name for p in (tmp_path / "by_month" / "report_year=2016").iterdir()}
+    assert months == {"report_month=5", "report_month=6"}
