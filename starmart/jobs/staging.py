@@ -8,6 +8,8 @@ delivered formats first.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from starmart.sources.inputs import (
     TEMPERATURE_COLUMNS,
     StarInputs,
 )
+from starmart.session import ensure_context_checkpoint
 from starmart.sources.readers import require_columns, scan_csv, scan_csv_delimited, scan_parquet, scan_text_files
 
 IMMIGRATION_TABLES = ["fact_immigration", "dim_immigration_personal", "dim_immigration_airline"]
@@ -40,13 +43,38 @@ class EmptyLabelBlock(RuntimeError):
     """A required value block yielded no entry in any format file."""
 
 
+def run_concurrently(steps: list[Callable[[], object]]) -> list[object]:
+    """Run independent Spark actions from separate driver threads; re-raise the first failure.
+
+    Spark schedules jobs from several threads side by side, so small jobs
+    (the label files, the demographics) do not wait behind the big ones, and
+    the scheduler can fill executors that one job alone leaves idle. Every
+    step is waited for before a failure is raised, so nothing keeps writing
+    after the caller has seen the error.
+    """
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        errors = [f.exception() for f in futures]
+    for error in errors:
+        if error is not None:
+            raise error
+    return [f.result() for f in futures]
+
+
 def stage_immigration(arrivals: DataFrame, root: str) -> DataFrame:
     """Arrival records -> fact table (one folder per state) and two dimensions."""
     spark = arrivals.sparkSession
     require_columns(arrivals, ARRIVAL_COLUMNS, "arrivals")
-    write_parquet_partitioned(star.fact_immigration(arrivals), root, "fact_immigration", "state_code")
-    write_parquet_overwrite(star.dim_immigration_personal(arrivals), root, "dim_immigration_personal")
-    write_parquet_overwrite(star.dim_immigration_airline(arrivals), root, "dim_immigration_airline")
+    ensure_context_checkpoint(spark)
+    run_concurrently(
+        [
+            lambda: write_parquet_partitioned(star.fact_immigration(arrivals), root, "fact_immigration", "state_code"),
+            lambda: write_parquet_overwrite(star.dim_immigration_personal(arrivals), root, "dim_immigration_personal"),
+            lambda: write_parquet_overwrite(star.dim_immigration_airline(arrivals), root, "dim_immigration_airline"),
+        ]
+    )
     return manifest(spark, root, IMMIGRATION_TABLES)
 
 
@@ -54,8 +82,13 @@ def stage_demographics(demographics: DataFrame, root: str) -> DataFrame:
     """City demographics -> city population and city statistics dimensions."""
     spark = demographics.sparkSession
     require_columns(demographics, DEMOGRAPHICS_COLUMNS, "demographics")
-    write_parquet_overwrite(star.dim_city_population(demographics), root, "dim_city_population")
-    write_parquet_overwrite(star.dim_city_stats(demographics), root, "dim_city_stats")
+    ensure_context_checkpoint(spark)
+    run_concurrently(
+        [
+            lambda: write_parquet_overwrite(star.dim_city_population(demographics), root, "dim_city_population"),
+            lambda: write_parquet_overwrite(star.dim_city_stats(demographics), root, "dim_city_stats"),
+        ]
+    )
     return manifest(spark, root, DEMOGRAPHICS_TABLES)
 
 
@@ -81,22 +114,29 @@ def stage_labels(label_files: DataFrame, root: str) -> DataFrame:
     missing = [b for b in wanted if b not in found]
     if missing:
         raise EmptyLabelBlock(f"no entries in value block(s): {', '.join(missing)}")
-    for table, (block, label) in REQUIRED_BLOCKS.items():
-        write_parquet_overwrite(star.code_table(entries, block, label), root, table)
+    run_concurrently(
+        [
+            lambda t=table, b=block, lbl=label: write_parquet_overwrite(star.code_table(entries, b, lbl), root, t)
+            for table, (block, label) in REQUIRED_BLOCKS.items()
+        ]
+    )
     return manifest(spark, root, LABEL_TABLES)
 
 
 def stage_star_schema(inputs: StarInputs, root: str) -> DataFrame:
-    """All four staging jobs under one root; any failure fails the run.
+    """All four staging jobs under one root, run side by side; any failure fails the run.
 
     Returns the nine-row manifest.
     """
-    manifests = [
-        stage_immigration(inputs.arrivals, root),
-        stage_demographics(inputs.demographics, root),
-        stage_temperature(inputs.temperatures, root),
-        stage_labels(inputs.label_files, root),
-    ]
+    ensure_context_checkpoint(inputs.arrivals.sparkSession)
+    manifests = run_concurrently(
+        [
+            lambda: stage_immigration(inputs.arrivals, root),
+            lambda: stage_demographics(inputs.demographics, root),
+            lambda: stage_temperature(inputs.temperatures, root),
+            lambda: stage_labels(inputs.label_files, root),
+        ]
+    )
     return reduce(DataFrame.unionByName, manifests)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from starmart.jobs.staging import stage_star_schema
+from starmart.jobs.staging import run_concurrently, stage_star_schema
 from starmart.operators.checks import null_row_count, repeated_key_count
 from starmart.plans.star import STAR_TABLES, TableSpec
 from starmart.sinks.catalog import create_database_if_absent, create_table_if_absent, insert_by_name
@@ -101,9 +101,15 @@ def load_staged_star_schema(
     loaded = not any(r["blocking"] for r in report)
     if loaded:
         for spec in STAR_TABLES:
-            name = _qualified(database, spec.name)
-            create_table_if_absent(spark, name, spec.schema)
-            insert_by_name(read_staged(spark, root, spec.name, spec.columns), name, overwrite=mode == "overwrite")
+            create_table_if_absent(spark, _qualified(database, spec.name), spec.schema)
+        run_concurrently(
+            [
+                lambda s=spec: insert_by_name(
+                    read_staged(spark, root, s.name, s.columns), _qualified(database, s.name), overwrite=mode == "overwrite"
+                )
+                for spec in STAR_TABLES
+            ]
+        )
     rows = [
         (r["table_name"], r["n_rows"], r["null_violations"], r["key_violations"], loaded) for r in report
     ]
