@@ -4,11 +4,17 @@ Nodes (say, record ids) belong to groups (say, admission numbers); two nodes
 sharing a group are linked, and links are followed transitively. Rather than
 emit every pair of nodes inside a group (quadratic in a hot group), each
 round sends the smallest label of every group to its members and keeps, per
-node, the smallest label seen. Both steps are partial aggregates, so a group
-holding a third of all rows is combined map-side. The labels converge to the
-smallest node id of each component after about as many rounds as the
-component's diameter. Every round is checkpointed to the shared checkpoint
-folder, which bounds the lineage and survives executor loss.
+node, the smallest label seen; the node its label names (the root of its
+tree) is hooked to that label too, so whole trees merge at once. All of
+these are partial aggregates, so a group holding a third of all rows is
+combined map-side. Each round then shortcuts: a node also takes the label of
+the node its label names, which halves label chains. Hooking roots plus
+shortcutting (as in Shiloach-Vishkin) needs a number of rounds that grows
+with the logarithm of a component's size, not with its diameter. Labels
+converge to the smallest node id of each component. Every round is written as a Parquet table under the shared
+checkpoint folder and read back: that cuts the lineage (and the plan
+constraints that would otherwise pile up round after round), and survives
+executor loss.
 """
 
 from __future__ import annotations
@@ -16,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import ensure_context_checkpoint
+from starmart.session import scratch_path
 
 
 class NoConvergence(RuntimeError):
@@ -32,23 +38,39 @@ def connected_components(
     ``group``. Returns ``(node, component)``; a node in no group is its own
     component.
     """
-    ensure_context_checkpoint(nodes.sparkSession)
-    edges = memberships.select("node", "group").distinct().checkpoint(eager=True)
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("component")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        group_min = (
-            edges.join(labels, "node").groupBy("group").agg(F.min("component").alias("_group_min"))
+    spark = nodes.sparkSession
+    work = scratch_path(spark, "components")
+
+    def materialise(df: DataFrame, name: str) -> DataFrame:
+        path = f"{work}/{name}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    edges = materialise(memberships.select("node", "group").distinct(), "edges")
+    labels = materialise(nodes.select("node").distinct().select("node", F.col("node").alias("component")), "labels_0")
+    for round_no in range(1, max_rounds + 1):
+        # Each node's current label, and the smallest label inside each group it belongs to.
+        with_labels = edges.join(labels, "node")
+        group_min = with_labels.groupBy("group").agg(F.min("component").alias("_group_min"))
+        offers = with_labels.join(group_min, "group")
+        # A node takes the smallest label of its groups; its label's node (the root of its tree) is
+        # hooked to it as well, so whole trees merge in one round.
+        to_node = offers.groupBy("node").agg(F.min("_group_min").alias("_offer"))
+        to_root = offers.groupBy(F.col("component").alias("node")).agg(F.min("_group_min").alias("_offer"))
+        offered = to_node.unionByName(to_root).groupBy("node").agg(F.min("_offer").alias("_offer"))
+        hooked = labels.join(offered, "node", "left").select(
+            "node",
+            F.col("component").alias("_old"),
+            F.least("component", F.coalesce("_offer", "component")).alias("component"),
         )
-        offered = edges.join(group_min, "group").groupBy("node").agg(F.min("_group_min").alias("_offer"))
+        # Shortcut: the label of my label is in my component too.
+        parents = hooked.select(F.col("node").alias("component"), F.col("component").alias("_grand"))
         updated = (
-            labels.join(offered, "node", "left")
-            .select(
-                "node",
-                F.least("component", F.coalesce("_offer", "component")).alias("component"),
-                (F.col("_offer") < F.col("component")).alias("_changed"),
-            )
-            .checkpoint(eager=True)
+            hooked.join(parents, "component", "left")
+            .select("node", F.least("component", F.coalesce("_grand", "component")).alias("component"), "_old")
+            .select("node", "component", (F.col("component") < F.col("_old")).alias("_changed"))
         )
+        updated = materialise(updated, f"labels_{round_no}")
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import os
+import random
 
 import pytest
 
+from starmart.operators.graph import connected_components
 from starmart.plans import approx, linkage
 from starmart.sources import inputs
 from tests.compare import duckdb_connection, normalise
@@ -117,3 +119,16 @@ def test_sample_rate_per_state(sf01_arrivals):
     for r in sf01_arrivals.groupBy("i94addr").count().collect():
         n = r["count"]
         assert abs(sizes.get(r["i94addr"], 0) - 0.01 * n) <= 3 * math.sqrt(0.0099 * n) + 1
+
+
+def test_long_chain_converges_in_few_rounds(spark):
+    # A made-up chain 0-1-2-...-300 where consecutive ids share a group; ids are shuffled so order gives no hint.
+    n = 301
+    order = list(range(n))
+    rng = random.Random(3)
+    rng.shuffle(order)
+    memberships = [(order[i], i) for i in range(n - 1)] + [(order[i + 1], i) for i in range(n - 1)]
+    nodes = spark.createDataFrame([(i,) for i in range(n)], "node long")
+    edges = spark.createDataFrame(memberships, "node long, group long")
+    labels = connected_components(nodes, edges, max_rounds=25)
+    assert {r["component"] for r in labels.collect()} == {0}

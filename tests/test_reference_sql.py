@@ -6,11 +6,11 @@ import os
 
 import pytest
 
-from starmart.queries import reports, streams, tables
+from starmart.queries import operators, reports, streams, tables
 from starmart.sql import available_sql, load_sql
 from tests.compare import diff, duckdb_connection
 
-MODULES = (tables, reports, streams)
+MODULES = (tables, reports, streams, operators)
 
 
 def library_query(name: str):
@@ -30,7 +30,7 @@ def duck(data_dir):
 
 
 def test_most_queries_have_reference_sql():
-    assert len(NAMES) >= 60
+    assert len(NAMES) >= 80
 
 
 @pytest.mark.parametrize("name", NAMES)
