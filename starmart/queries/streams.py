@@ -33,7 +33,7 @@ def stream_arrivals_per_port_day(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_first_filing_per_cicid(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_path(spark, "stream_first_filing")
-    return streams.stream_first_filing_per_cicid(_stream(spark, root), f"{work}/result", f"{work}/checkpoint")
+    return streams.stream_first_filing_per_cicid(_stream(spark, root), f"{work}/table", f"{work}/checkpoint")
 
 
 def stream_merge_refilings(spark: SparkSession, root: str) -> DataFrame:

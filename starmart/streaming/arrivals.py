@@ -107,22 +107,46 @@ def stream_arrivals_per_port_day(stream: DataFrame, result_path: str, checkpoint
     return spark.read.parquet(result_path)
 
 
-def stream_first_filing_per_cicid(stream: DataFrame, result_path: str, checkpoint_path: str) -> DataFrame:
-    """Per record id seen: first valid filing date and the number of distinct valid filing dates."""
+FIRST_FILING_SCHEMA = "cic_id bigint, first_filed date, n_filings bigint, _batch bigint"
+
+
+def newest_batch_row(rows: DataFrame) -> DataFrame:
+    """Per ``cic_id``, the row emitted by the latest micro-batch (it carries the full running aggregate)."""
+    cols = [c for c in rows.columns if c != "cic_id"]
+    latest = rows.groupBy("cic_id").agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("_r"))
+    return latest.select("cic_id", "_r.*")
+
+
+def stream_first_filing_per_cicid(stream: DataFrame, table_path: str, checkpoint_path: str, buckets: int = 64) -> DataFrame:
+    """Per record id seen: first valid filing date and the number of distinct valid filing dates.
+
+    The running aggregate lives in the state store; each micro-batch emits only
+    the ids it changed (update mode) and merges them into a keyed table, so a
+    batch costs in proportion to what it touched, not to all ids ever seen.
+    A replayed batch re-emits the same rows under the same batch id, so the
+    merge leaves the table unchanged.
+    """
     spark = stream.sparkSession
+    ensure_context_checkpoint(spark)
     filings = stream.select(F.col("cicid").try_cast("bigint").alias("cic_id"), filed_date().alias("filed"))
     per_id = filings.dropDuplicates(["cic_id", "filed"]).groupBy("cic_id").agg(
         F.min("filed").alias("first_filed"), F.count("filed").alias("n_filings")
     )
+    schema = spark.createDataFrame([], FIRST_FILING_SCHEMA).schema
+    table = KeyedTable(spark, table_path, "cic_id", schema, newest_batch_row, buckets)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")))
+
     query = (
-        per_id.writeStream.outputMode("complete")
-        .foreachBatch(_write_result(result_path))
+        per_id.writeStream.outputMode("update")
+        .foreachBatch(merge)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
     )
     run_available(query)
-    return spark.read.parquet(result_path)
+    return table.read().drop("_batch")
 
 
 def current_records_table(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTable:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import same_rows
 from starmart.plans import arrivals as arrival_plans
 from starmart.plans import star
+from starmart.plans.fields import filed_date
 from starmart.plans.quality import rule_counts, with_failed_rules
 from starmart.sources import inputs
 from starmart.streaming import arrivals as streams
@@ -91,3 +92,17 @@ def test_stream_validate_equals_batch(spark, arrivals, sf0001, tmp_path):
     clean = spark.read.parquet(str(tmp_path / "c")).count()
     quarantined = spark.read.parquet(str(tmp_path / "q")).count()
     assert clean + quarantined == arrivals.count()
+
+
+def test_first_filing_matches_batch_and_survives_restart(spark, arrivals, tmp_path):
+    first, second = arrivals.randomSplit([0.5, 0.5], seed=9)
+    src = str(tmp_path / "src")
+    first.write.parquet(src)
+    table, ck = str(tmp_path / "t"), str(tmp_path / "ck")
+    streams.stream_first_filing_per_cicid(streams.arrivals_stream(spark, src, arrivals.schema), table, ck)
+    second.write.mode("append").parquet(src)
+    got = streams.stream_first_filing_per_cicid(streams.arrivals_stream(spark, src, arrivals.schema, max_files_per_trigger=1), table, ck)
+    expected = arrivals.groupBy(F.col("cicid").try_cast("bigint").alias("cic_id")).agg(
+        F.min(filed_date()).alias("first_filed"), F.count_distinct(filed_date()).alias("n_filings")
+    )
+    assert same_rows(got.collect(), expected.collect())
