@@ -10,6 +10,7 @@ The job name and both paths are checked before any data is read or written.
 from __future__ import annotations
 
 import argparse
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,6 @@ def run(spark: SparkSession, argv: Sequence[str]) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    import sys
-
     args = list(sys.argv[1:] if argv is None else argv)
     parse_args(args)
     spark = SparkSession.builder.appName("starmart-staging").getOrCreate()

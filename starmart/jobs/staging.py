@@ -23,7 +23,6 @@ from starmart.sources.inputs import (
     TEMPERATURE_COLUMNS,
     StarInputs,
 )
-from starmart.session import ensure_context_checkpoint
 from starmart.sources.readers import require_columns, scan_csv, scan_csv_delimited, scan_parquet, scan_text_files
 
 IMMIGRATION_TABLES = ["fact_immigration", "dim_immigration_personal", "dim_immigration_airline"]
@@ -67,7 +66,6 @@ def stage_immigration(arrivals: DataFrame, root: str) -> DataFrame:
     """Arrival records -> fact table (one folder per state) and two dimensions."""
     spark = arrivals.sparkSession
     require_columns(arrivals, ARRIVAL_COLUMNS, "arrivals")
-    ensure_context_checkpoint(spark)
     run_concurrently(
         [
             lambda: write_parquet_partitioned(star.fact_immigration(arrivals), root, "fact_immigration", "state_code"),
@@ -82,7 +80,6 @@ def stage_demographics(demographics: DataFrame, root: str) -> DataFrame:
     """City demographics -> city population and city statistics dimensions."""
     spark = demographics.sparkSession
     require_columns(demographics, DEMOGRAPHICS_COLUMNS, "demographics")
-    ensure_context_checkpoint(spark)
     run_concurrently(
         [
             lambda: write_parquet_overwrite(star.dim_city_population(demographics), root, "dim_city_population"),
@@ -128,7 +125,6 @@ def stage_star_schema(inputs: StarInputs, root: str) -> DataFrame:
 
     Returns the nine-row manifest.
     """
-    ensure_context_checkpoint(inputs.arrivals.sparkSession)
     manifests = run_concurrently(
         [
             lambda: stage_immigration(inputs.arrivals, root),

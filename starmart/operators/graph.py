@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import scratch_path
+from starmart.session import materialise
 
 
 class NoConvergence(RuntimeError):
@@ -38,14 +38,6 @@ def connected_components(
     ``group``. Returns ``(node, component)``; a node in no group is its own
     component.
     """
-    spark = nodes.sparkSession
-    work = scratch_path(spark, "components")
-
-    def materialise(df: DataFrame, name: str) -> DataFrame:
-        path = f"{work}/{name}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
     edges = materialise(memberships.select("node", "group").distinct(), "edges")
     labels = materialise(nodes.select("node").distinct().select("node", F.col("node").alias("component")), "labels_0")
     for round_no in range(1, max_rounds + 1):

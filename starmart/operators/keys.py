@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import ensure_context_checkpoint
+from starmart.session import materialise
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -47,22 +47,23 @@ def with_dense_id(
 
     Plan: one range shuffle over the ordering columns (Spark samples the
     bounds); equal rows share a range, so the distinct needs no second
-    shuffle; a sort inside each partition; a reliable checkpoint that fixes
-    each row's position; then per-partition counts turned into offsets. The
-    offsets table has one row per partition, a bounded size, so it is
-    broadcast. No step moves all rows into one task.
+    shuffle; a sort inside each partition; the rows with their partition and
+    position are written once as Parquet to the shared checkpoint folder,
+    which fixes every row's place; per-partition counts (reading only the
+    partition column) become offsets. The offsets table has one row per
+    partition, a bounded size, so it is broadcast. No step moves all rows
+    into one task.
     """
-    ensure_context_checkpoint(df.sparkSession)
     keys = [F.col(c).asc_nulls_first() for c in order_cols]
     ranged = df.repartitionByRange(*keys)
     if deduplicate:
         ranged = ranged.distinct()
-    positioned = (
+    positioned = materialise(
         ranged.drop(*carry_cols)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-        .checkpoint(eager=True)
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)),
+        "dense_id",
     )
     counts = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a running sum over this small table is cheap.

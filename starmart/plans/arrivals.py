@@ -216,16 +216,30 @@ def port_day_counts(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def port_day_outliers(arrivals: DataFrame, threshold: float = 3.0) -> DataFrame:
+def port_day_outliers(arrivals: DataFrame, threshold: int = 3) -> DataFrame:
     """Port-days whose record count is more than ``threshold`` deviations from the port's mean.
 
-    The per-port window runs over per-day counts (at most one row per day), not raw rows.
+    Counts are whole numbers, so the test is made exactly: with n days, sum S
+    and sum of squares Q per port, a day's count c is flagged when
+    (n*c - S)^2 > threshold^2 * (n*Q - S^2), in decimal arithmetic, so a day
+    sitting exactly on the boundary is never flagged by rounding. The per-port
+    window runs over per-day counts (at most one row per day), not raw rows.
     """
     days = port_day_counts(arrivals)
     port = Window.partitionBy("port_code")
-    stats = days.select("*", F.avg("count").over(port).alias("mean"), F.stddev_pop("count").over(port).alias("_sd"))
-    flagged = stats.where((F.col("_sd") > 0) & (F.abs(F.col("count") - F.col("mean")) > threshold * F.col("_sd")))
-    return flagged.select("port_code", "arrival_date", "count", "mean", ((F.col("count") - F.col("mean")) / F.col("_sd")).alias("z"))
+    exact = "decimal(38,0)"
+    stats = days.select(
+        "*",
+        F.count(F.lit(1)).over(port).cast(exact).alias("_n"),
+        F.sum("count").over(port).cast(exact).alias("_s"),
+        F.sum(F.col("count") * F.col("count")).over(port).cast(exact).alias("_q"),
+    )
+    spread = F.col("_n") * F.col("_q") - F.col("_s") * F.col("_s")
+    gap = F.col("_n") * F.col("count").cast(exact) - F.col("_s")
+    flagged = stats.where((spread > 0) & (gap * gap > F.lit(threshold * threshold).cast(exact) * spread))
+    mean = F.col("_s").cast("double") / F.col("_n").cast("double")
+    sd = F.sqrt(spread.cast("double")) / F.col("_n").cast("double")
+    return flagged.select("port_code", "arrival_date", "count", mean.alias("mean"), ((F.col("count") - mean) / sd).alias("z"))
 
 
 def port_rank_within_state(arrivals: DataFrame, city_code: DataFrame) -> DataFrame:
@@ -410,3 +424,27 @@ def sas_date_audit(arrivals: DataFrame) -> DataFrame:
             )
         )
     return parts[0].unionByName(parts[1])
+
+
+def arrivals_per_mode_name(facts: DataFrame, mode_code: DataFrame) -> DataFrame:
+    """Fact rows per travel mode with its name from the format files (null name for unlisted modes)."""
+    counts = facts.groupBy("mode").agg(F.count(F.lit(1)).alias("visits"))
+    names = mode_code.select(F.col("code").alias("_code"), F.col(mode_code.columns[1]).alias("mode_name"))
+    named = counts.join(names, counts["mode"].cast("string") == names["_code"], "left")
+    return named.select("mode", "mode_name", "visits")
+
+
+def port_state_mismatch(arrivals: DataFrame, ports: DataFrame) -> DataFrame:
+    """Distinct records per domestic port whose state of stay differs from the port's own state.
+
+    ``ports`` is the port dimension (``port_code``, ``state_code``, ``is_domestic``);
+    it is joined to per-(port, state of stay) counts, not to raw rows.
+    """
+    counts = (
+        arrivals.where(F.col("i94addr").isNotNull())
+        .groupBy(F.col("i94port").alias("port_code"), F.col("i94addr").alias("stay_state"))
+        .agg(distinct_records().alias("arrivals"))
+    )
+    domestic = ports.where(F.col("is_domestic")).select("port_code", F.col("state_code").alias("port_state"))
+    joined = counts.join(domestic, "port_code")
+    return joined.where(F.col("stay_state") != F.col("port_state")).select("port_code", "port_state", "stay_state", "arrivals")

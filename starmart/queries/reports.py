@@ -225,3 +225,13 @@ def sample_arrivals_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_median_temperature_per_country(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_median_temperature_per_country(inputs.read_temperatures(spark, root))
+
+
+def arrivals_per_mode_name(spark: SparkSession, root: str) -> DataFrame:
+    facts = arrival_plans.fact_rows(_arrivals(spark, root))
+    return arrival_plans.arrivals_per_mode_name(facts, star.mode_code_table(_labels(spark, root)))
+
+
+def port_state_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    ports = star.port_dimension(star.city_code(_labels(spark, root)))
+    return arrival_plans.port_state_mismatch(_arrivals(spark, root), ports)

@@ -1,15 +1,16 @@
 """Where the library keeps intermediate data.
 
-Checkpoints and scratch tables go to the shared folder the cluster names in
-``spark.checkpoint.dir``; the library never picks a machine-local folder by
-itself and never changes the caller's session settings.
+Materialised intermediate tables and stream checkpoints go to the shared
+folder the cluster names in ``spark.checkpoint.dir``; the library never picks
+a machine-local folder by itself and never changes the caller's session
+settings.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class MissingCheckpointDir(RuntimeError):
@@ -29,12 +30,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_context_checkpoint(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable: point the context at the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/starmart/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialise(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new scratch folder and return it read back.
+
+    This fixes the rows (later reads see exactly what was written, so
+    non-deterministic steps such as sampled range bounds are not re-run),
+    cuts the lineage, and survives executor loss because the files live in
+    the shared checkpoint folder. Parquet is columnar, so a later pass that
+    needs two columns reads only those.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -4,7 +4,7 @@ Without a transactional table format, a merge rewrites only the hash buckets
 its keys fall into: the table is partitioned by ``_bucket`` =
 ``pmod(xxhash64(key), buckets)``, the merge reads the touched buckets (a
 partition-pruned scan), picks one winner per key over old and new rows,
-materialises the result with a reliable checkpoint, and writes it back with
+writes the result once to the shared scratch folder, and writes it back with
 dynamic partition overwrite, which leaves untouched buckets as they are.
 Because the winner of a key is a deterministic function of all rows ever
 merged, replaying a merge (for example after a restart) changes nothing.
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from starmart.session import ensure_context_checkpoint
+from starmart.session import materialise
 
 BUCKET = "_bucket"
 
@@ -59,10 +59,9 @@ class KeyedTable:
 
     def merge(self, updates: DataFrame) -> None:
         """Merge rows into the table; for each key the winner over old and new rows is kept."""
-        ensure_context_checkpoint(self.spark)
         cols = [f.name for f in self.schema.fields]
         bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-        fresh = self.winners(updates.select(*cols)).withColumn(BUCKET, bucket).checkpoint(eager=True)
+        fresh = materialise(self.winners(updates.select(*cols)).withColumn(BUCKET, bucket), "merge_input")
         touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]  # at most `buckets` values
         if not touched:
             return
@@ -70,7 +69,7 @@ class KeyedTable:
         rows = fresh
         if stored is not None:
             rows = stored.where(F.col(BUCKET).isin(touched)).unionByName(fresh)
-        merged = self.winners(rows.select(*cols)).withColumn(BUCKET, bucket).checkpoint(eager=True)
+        merged = materialise(self.winners(rows.select(*cols)).withColumn(BUCKET, bucket), "merge_result")
         (
             merged.repartition(BUCKET)
             .write.mode("overwrite")

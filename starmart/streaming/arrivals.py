@@ -22,7 +22,7 @@ from starmart.plans.quality import rule_counts, split_quarantine, with_failed_ru
 from starmart.plans.star import FACT_IMMIGRATION, FACT_SOURCE_COLUMNS, fact_visit_expressions
 from starmart.sinks.files import PARTITION_SUFFIX
 from starmart.sinks.keyed import KeyedTable
-from starmart.session import ensure_context_checkpoint
+from starmart.session import materialise
 
 
 def arrivals_stream(
@@ -127,7 +127,6 @@ def stream_first_filing_per_cicid(stream: DataFrame, table_path: str, checkpoint
     merge leaves the table unchanged.
     """
     spark = stream.sparkSession
-    ensure_context_checkpoint(spark)
     filings = stream.select(F.col("cicid").try_cast("bigint").alias("cic_id"), filed_date().alias("filed"))
     per_id = filings.dropDuplicates(["cic_id", "filed"]).groupBy("cic_id").agg(
         F.min("filed").alias("first_filed"), F.count("filed").alias("n_filings")
@@ -169,7 +168,6 @@ def stream_merge_refilings(stream: DataFrame, table_path: str, checkpoint_path:
     table as it was. Returns the table after all input is processed.
     """
     spark = stream.sparkSession
-    ensure_context_checkpoint(spark)
     table = current_records_table(spark, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -195,15 +193,14 @@ def stream_validate_arrivals(
 ) -> DataFrame:
     """Validate each micro-batch against the six rules; quarantine failing rows, keep passing ones.
 
-    The code tables are fixed before the stream starts (checkpointed once).
+    The code tables are fixed before the stream starts (written once).
     Each batch writes to its own ``batch_id=`` folder in overwrite mode, so a
     replayed batch replaces its own output. Returns the per-rule counts over
     everything quarantined.
     """
     spark = stream.sparkSession
-    ensure_context_checkpoint(spark)
-    ports = city_code.select("code").distinct().checkpoint(eager=True)
-    states = state_code.select("code").distinct().checkpoint(eager=True)
+    ports = materialise(city_code.select("code").distinct(), "port_codes")
+    states = materialise(state_code.select("code").distinct(), "state_codes")
 
     def validate(batch: DataFrame, batch_id: int) -> None:
         failing, passing = split_quarantine(with_failed_rules(batch, ports, states))

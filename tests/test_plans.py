@@ -32,8 +32,12 @@ def test_builders_have_no_python_evaluation(spark, sf0001):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_dense_id_dedup_shares_the_range_shuffle(spark, sf0001):
-    arrivals = inputs.read_arrivals(spark, sf0001)
-    df = star.dim_immigration_personal(arrivals)
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "LogicalRDD" in plan  # positions are fixed by a checkpoint before numbering
+def test_dense_ids_read_fixed_positions(spark, sf0001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = plan_text(star.dim_immigration_personal(inputs.read_arrivals(spark, sf0001)))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    # Positions are written once before numbering, and the offsets table is broadcast.
+    assert "dense_id-" in plan
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
