@@ -12,8 +12,14 @@ from starmart.jobs import cli, monthly, staging, warehouse
 from starmart.operators import checks
 from starmart.plans import labels as label_plans
 from starmart.plans import star
-from starmart.sinks.catalog import create_database_if_absent, create_table_if_absent, load_parquet_into_table as load
-from starmart.sinks.files import read_staged, table_location, write_parquet_partitioned
+from starmart.sinks.catalog import (
+    create_database_if_absent,
+    create_table_if_absent as create_table,
+    insert_by_name,
+    load_parquet_into_table as load,
+)
+from starmart.sinks import files
+from starmart.sinks.files import read_staged, table_location
 from starmart.session import scratch_path
 from starmart.sources import inputs
 
@@ -148,18 +154,23 @@ def submit_job_from_arguments(spark: SparkSession, root: str) -> DataFrame:
 def write_partitioned_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Write the fact table with one folder per state and read it back."""
     staged_root = scratch_path(spark, "staged")
-    write_parquet_partitioned(fact_immigration(spark, root), staged_root, "fact_immigration", "state_code")
+    files.write_parquet_partitioned(fact_immigration(spark, root), staged_root, "fact_immigration", "state_code")
     return read_staged(spark, staged_root, "fact_immigration", star.FACT_IMMIGRATION.columns)
 
 
+def write_parquet_partitioned(spark: SparkSession, root: str) -> DataFrame:
+    """The partitioned-write operator on the fact table: one folder per state, read back unchanged."""
+    return write_partitioned_by_state(spark, root)
+
+
 def load_parquet_into_table(spark: SparkSession, root: str) -> DataFrame:
     """Stage the fact table by state, then load its files into a catalog table twice (overwrite, append)."""
     staged_root = scratch_path(spark, "staged")
-    write_parquet_partitioned(fact_immigration(spark, root), staged_root, "fact_immigration", "state_code")
+    files.write_parquet_partitioned(fact_immigration(spark, root), staged_root, "fact_immigration", "state_code")
     database, location = _new_database(spark)
     create_database_if_absent(spark, database, location)
     table = f"{database}.fact_immigration"
-    create_table_if_absent(spark, table, star.FACT_IMMIGRATION.schema)
+    create_table(spark, table, star.FACT_IMMIGRATION.schema)
     staged = table_location(staged_root, "fact_immigration")
     load(spark, table, staged, "overwrite")
     load(spark, table, staged, "append")
@@ -175,3 +186,14 @@ def refresh_reporting_month(spark: SparkSession, root: str, year: int = 2016, mo
 def port_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Ports of entry with their label split into place and state, and a domestic flag."""
     return star.port_dimension(star.city_code(inputs.read_label_files(spark, root)))
+
+
+def create_table_if_absent(spark: SparkSession, root: str) -> DataFrame:
+    """Create the fact catalog table, load the fact rows, create it again: the second create changes nothing."""
+    database, location = _new_database(spark)
+    create_database_if_absent(spark, database, location)
+    table = f"{database}.fact_immigration"
+    create_table(spark, table, star.FACT_IMMIGRATION.schema)
+    insert_by_name(fact_immigration(spark, root), table, overwrite=True)
+    create_table(spark, table, star.FACT_IMMIGRATION.schema)
+    return spark.table(table)

@@ -24,18 +24,25 @@ def library_query(name: str):
 NAMES = [n for n in available_sql() if library_query(n) is not None]
 
 
+# The odd tables hold nulls, repeated rows and repeated keys; they are used when present.
+FOLDERS = ("sf0.01", "odd")
+
+
 @pytest.fixture(scope="module")
 def duck(data_dir):
-    return {sub: duckdb_connection(os.path.join(data_dir, sub)) for sub in ("sf0.01",)}
+    return {sub: duckdb_connection(os.path.join(data_dir, sub)) for sub in FOLDERS if os.path.isdir(os.path.join(data_dir, sub))}
 
 
 def test_most_queries_have_reference_sql():
     assert len(NAMES) >= 80
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, data_dir, duck, name):
-    root = os.path.join(data_dir, "sf0.01")
+def test_query_matches_reference_sql(spark, data_dir, duck, name, folder):
+    if folder not in duck:
+        pytest.skip(f"no {folder} tables")
+    root = os.path.join(data_dir, folder)
     got = library_query(name)(spark, root).collect()
-    expected = duck["sf0.01"].execute(load_sql(name)).fetchall()
+    expected = duck[folder].execute(load_sql(name)).fetchall()
     assert diff(got, expected) == ""
