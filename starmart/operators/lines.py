@@ -79,3 +79,23 @@ def latest_label_per_code(entries: DataFrame, block: str, label_name: str) -> Da
     return in_block.groupBy("code").agg(
         F.max_by("label", F.struct("file_name", "line_no")).alias(label_name)
     )
+
+
+def tag_comments(lines: DataFrame) -> DataFrame:
+    """Add ``comment``: the opening line of the ``/* ... */`` comment a line lies in, or null.
+
+    A comment runs from a line containing ``/*`` to the next line containing
+    ``*/`` (both included); one-line comments are their own opening line.
+    """
+    upto_here = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    before_here = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    opens = F.col("line").contains("/*")
+    closes = F.col("line").contains("*/")
+    tagged = lines.select(
+        "*",
+        F.max(F.when(opens, F.col("line_no"))).over(upto_here).alias("_opened"),
+        F.max(F.when(closes, F.col("line_no"))).over(before_here).alias("_closed"),
+        F.last(F.when(opens, F.col("line")), ignorenulls=True).over(upto_here).alias("_opening"),
+    )
+    inside = F.col("_opened").isNotNull() & (F.col("_closed").isNull() | (F.col("_closed") < F.col("_opened")))
+    return tagged.select(*lines.columns, F.when(inside, F.col("_opening")).alias("comment"))

@@ -197,3 +197,8 @@ def create_table_if_absent(spark: SparkSession, root: str) -> DataFrame:
     insert_by_name(fact_immigration(spark, root), table, overwrite=True)
     create_table(spark, table, star.FACT_IMMIGRATION.schema)
     return spark.table(table)
+
+
+def visa_purpose_table(spark: SparkSession, root: str) -> DataFrame:
+    """Visa purpose codes and names from the comment of the format files that lists them."""
+    return label_plans.visa_purpose_table(inputs.read_label_files(spark, root))

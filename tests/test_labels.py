@@ -7,7 +7,7 @@ import pytest
 from starmart.jobs.staging import EmptyLabelBlock, stage_labels
 from starmart.operators.lines import lines_from_bodies
 from starmart.plans import star
-from starmart.plans.labels import label_revision_changes
+from starmart.plans.labels import label_revision_changes, visa_purpose_table
 from starmart.sources.readers import scan_text_files
 
 # A made-up format file in the syntax of the real one: padded labels, a doubled
@@ -115,3 +115,10 @@ def test_text_files_read_whole_in_parallel(spark, tmp_path):
     assert read.count() == 2
     states = as_dict(star.state_code(read), "state")
     assert states == {"QA": "QUARTZ", "99": "Everything else", "ZZ": "LATER"}
+
+
+def test_visa_purposes_come_from_their_comment(spark):
+    first = "/* Visa purpose - groups:\n   1 = Business\n   2 = Pleasure\n*/\n/* Other list\n   1 = Wrong\n*/\n"
+    second = "/* VISA codes */\n/* visa purpose:\n   2 = Leisure\n   3 = Student */\n"
+    got = {r["code"]: r["purpose"] for r in visa_purpose_table(files(spark, first, second)).collect()}
+    assert got == {"1": "Business", "2": "Leisure", "3": "Student"}
