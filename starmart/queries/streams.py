@@ -1,9 +1,10 @@
 """Streaming queries: the arrivals data set read as a stream of Parquet files.
 
-The stream watches the data root and picks the ``arrivals.parquet`` entry
-with a glob filter, so these queries read the given data set as it is; a
-folder of many arrival files streams in several micro-batches. Checkpoints
-and sinks go to a new folder under the shared checkpoint folder.
+When ``arrivals.parquet`` is a folder of files, the stream watches that
+folder and takes one file per micro-batch; when it is a single file, the
+stream watches the data root with a glob filter on its name. Either way the
+given data set is read as it is. Checkpoints and sinks go to a new folder
+under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -17,8 +18,13 @@ from starmart.streaming import arrivals as streams
 
 
 def _stream(spark: SparkSession, root: str) -> DataFrame:
-    schema = inputs.read_arrivals(spark, root).schema
-    return streams.arrivals_stream(spark, root, schema, file_glob="arrivals.parquet", max_files_per_trigger=1)
+    arrivals = inputs.read_arrivals(spark, root)
+    path = inputs.table_path(root, "arrivals")
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    files = arrivals.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        return streams.arrivals_stream(spark, root, arrivals.schema, file_glob=name, max_files_per_trigger=1)
+    return streams.arrivals_stream(spark, path, arrivals.schema, max_files_per_trigger=1)
 
 
 def stream_fact_immigration(spark: SparkSession, root: str) -> DataFrame:
