@@ -39,7 +39,7 @@ def connected_components(
     component.
     """
     edges = materialise(memberships.select("node", "group").distinct(), "edges")
-    labels = materialise(nodes.select("node").distinct().select("node", F.col("node").alias("component")), "labels_0")
+    labels = nodes.select("node").distinct().select("node", F.col("node").alias("component"))
     for round_no in range(1, max_rounds + 1):
         # Each node's current label, and the smallest label inside each group it belongs to.
         with_labels = edges.join(labels, "node")

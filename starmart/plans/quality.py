@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.conversions import is_present
@@ -65,23 +66,36 @@ def rule_counts(flagged: DataFrame) -> DataFrame:
     )
 
 
-def split_quarantine(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(failing rows with their rule names, passing rows without the rules column)."""
-    failing = flagged.where(F.size("failed_rules") > 0)
-    passing = flagged.where(F.size("failed_rules") == 0).drop("failed_rules")
-    return failing, passing
+QUARANTINE = "quarantine"
+CLEAN = "clean"
 
 
-def validate_arrivals(
-    arrivals: DataFrame, city_code: DataFrame, state_code: DataFrame, quarantine_path: str, clean_path: str
-) -> DataFrame:
-    """Check every raw row, write failing rows (with rule names) and passing rows, count per rule.
+def with_outcome(flagged: DataFrame) -> DataFrame:
+    """Add ``outcome``: 'quarantine' for rows failing any rule, 'clean' for the rest."""
+    return flagged.withColumn("outcome", F.when(F.size("failed_rules") > 0, F.lit(QUARANTINE)).otherwise(F.lit(CLEAN)))
 
-    The counts are taken from the quarantine as written, so they describe
-    exactly what was set aside.
+
+def write_outcomes(flagged: DataFrame, output_path: str) -> None:
+    """Write all rows once, one folder per outcome (``outcome=quarantine``, ``outcome=clean``)."""
+    with_outcome(flagged).write.mode("overwrite").partitionBy("outcome").parquet(output_path)
+
+
+def read_quarantine(spark: SparkSession, output_path: str) -> DataFrame:
+    """The quarantined rows under an output folder (none when nothing failed)."""
+    try:
+        stored = spark.read.parquet(output_path)
+    except AnalysisException:
+        return spark.createDataFrame([], "cicid double, failed_rules array<string>")
+    return stored.where(F.col("outcome") == QUARANTINE)
+
+
+def validate_arrivals(arrivals: DataFrame, city_code: DataFrame, state_code: DataFrame, output_path: str) -> DataFrame:
+    """Check every raw row, write it once to its outcome folder (failing rows keep their rule names), count per rule.
+
+    One pass over the arrivals writes both the quarantine (``outcome=quarantine``)
+    and the clean rows (``outcome=clean``); the counts are taken from the
+    quarantine as written, so they describe exactly what was set aside.
     """
     flagged = with_failed_rules(arrivals, city_code, state_code)
-    failing, passing = split_quarantine(flagged)
-    failing.write.mode("overwrite").parquet(quarantine_path)
-    passing.write.mode("overwrite").parquet(clean_path)
-    return rule_counts(flagged.sparkSession.read.parquet(quarantine_path))
+    write_outcomes(flagged, output_path)
+    return rule_counts(read_quarantine(flagged.sparkSession, output_path))

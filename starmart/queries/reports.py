@@ -73,11 +73,7 @@ def validate_arrivals(spark: SparkSession, root: str) -> DataFrame:
     label_files = _labels(spark, root)
     work = scratch_path(spark, "validated")
     return quality.validate_arrivals(
-        _arrivals(spark, root),
-        star.city_code(label_files),
-        star.state_code(label_files),
-        f"{work}/quarantine",
-        f"{work}/clean",
+        _arrivals(spark, root), star.city_code(label_files), star.state_code(label_files), work
     )
 
 

@@ -54,7 +54,6 @@ def stream_validate_arrivals(spark: SparkSession, root: str) -> DataFrame:
         _stream(spark, root),
         star.city_code(label_files),
         star.state_code(label_files),
-        f"{work}/quarantine",
-        f"{work}/clean",
+        f"{work}/output",
         f"{work}/checkpoint",
     )

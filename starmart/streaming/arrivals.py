@@ -10,7 +10,6 @@ many micro-batches as ``max_files_per_trigger`` allows, then stop.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from starmart.plans.arrivals import CURRENT_COLUMNS, current_record_columns, latest_filing_per_record
 from starmart.plans.fields import arrival_date, filed_date
-from starmart.plans.quality import rule_counts, split_quarantine, with_failed_rules
+from starmart.plans.quality import read_quarantine, rule_counts, with_failed_rules, write_outcomes
 from starmart.plans.star import FACT_IMMIGRATION, FACT_SOURCE_COLUMNS, fact_visit_expressions
 from starmart.sinks.files import PARTITION_SUFFIX
 from starmart.sinks.keyed import KeyedTable
@@ -187,25 +186,23 @@ def stream_validate_arrivals(
     stream: DataFrame,
     city_code: DataFrame,
     state_code: DataFrame,
-    quarantine_path: str,
-    clean_path: str,
+    output_path: str,
     checkpoint_path: str,
 ) -> DataFrame:
     """Validate each micro-batch against the six rules; quarantine failing rows, keep passing ones.
 
-    The code tables are fixed before the stream starts (written once).
-    Each batch writes to its own ``batch_id=`` folder in overwrite mode, so a
-    replayed batch replaces its own output. Returns the per-rule counts over
-    everything quarantined.
+    The code tables are fixed before the stream starts (written once). Each
+    batch writes its rows once to ``batch_id=<n>/outcome=quarantine`` and
+    ``batch_id=<n>/outcome=clean`` in overwrite mode, so a replayed batch
+    replaces its own output. Returns the per-rule counts over everything
+    quarantined.
     """
     spark = stream.sparkSession
     ports = materialise(city_code.select("code").distinct(), "port_codes")
     states = materialise(state_code.select("code").distinct(), "state_codes")
 
     def validate(batch: DataFrame, batch_id: int) -> None:
-        failing, passing = split_quarantine(with_failed_rules(batch, ports, states))
-        failing.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        passing.write.mode("overwrite").parquet(f"{clean_path}/batch_id={batch_id}")
+        write_outcomes(with_failed_rules(batch, ports, states), f"{output_path}/batch_id={batch_id}")
 
     query = (
         stream.writeStream.foreachBatch(validate)
@@ -214,8 +211,4 @@ def stream_validate_arrivals(
         .start()
     )
     run_available(query)
-    try:
-        quarantined = spark.read.parquet(quarantine_path)
-    except AnalysisException:
-        quarantined = spark.createDataFrame([], "cicid double, failed_rules array<string>")
-    return rule_counts(quarantined)
+    return rule_counts(read_quarantine(spark, output_path))

@@ -85,13 +85,13 @@ def test_stream_validate_equals_batch(spark, arrivals, sf0001, tmp_path):
     label_files = inputs.read_label_files(spark, sf0001)
     ports, states = star.city_code(label_files), star.state_code(label_files)
     got = streams.stream_validate_arrivals(
-        stream_of(spark, arrivals, src), ports, states, str(tmp_path / "q"), str(tmp_path / "c"), str(tmp_path / "ck")
+        stream_of(spark, arrivals, src), ports, states, str(tmp_path / "out"), str(tmp_path / "ck")
     )
     expected = rule_counts(with_failed_rules(arrivals, ports, states))
     assert same_rows(got.collect(), expected.collect())
-    clean = spark.read.parquet(str(tmp_path / "c")).count()
-    quarantined = spark.read.parquet(str(tmp_path / "q")).count()
-    assert clean + quarantined == arrivals.count()
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert written.count() == arrivals.count()
+    assert written.where((F.col("outcome") == "quarantine") != (F.size("failed_rules") > 0)).count() == 0
 
 
 def test_first_filing_matches_batch_and_survives_restart(spark, arrivals, tmp_path):
