@@ -45,21 +45,21 @@ def with_dense_id(
     only take part in that step and are then dropped (the fact table keeps
     raw rows apart that convert to equal rows this way).
 
-    Plan: one range shuffle over the ordering columns (Spark samples the
-    bounds); equal rows share a range, so the distinct needs no second
-    shuffle; a sort inside each partition; the rows with their partition and
-    position are written once as Parquet to the shared checkpoint folder,
-    which fixes every row's place; per-partition counts (reading only the
-    partition column) become offsets. The offsets table has one row per
-    partition, a bounded size, so it is broadcast. No step moves all rows
-    into one task.
+    Plan: the distinct (when asked) is its own aggregate, combined map-side
+    before its shuffle; then one range shuffle over the ordering columns
+    (Spark samples the bounds) and a sort inside each partition, with
+    nothing in between that could move rows to another partition, so
+    partition order is key order. The rows with their partition and position
+    are written once as Parquet to the shared checkpoint folder, which fixes
+    every row's place; per-partition counts (reading only the partition
+    column) become offsets. The offsets table has one row per partition, a
+    bounded size, so it is broadcast. No step moves all rows into one task.
     """
     keys = [F.col(c).asc_nulls_first() for c in order_cols]
-    ranged = df.repartitionByRange(*keys)
-    if deduplicate:
-        ranged = ranged.distinct()
+    rows = df.distinct() if deduplicate else df
     positioned = materialise(
-        ranged.drop(*carry_cols)
+        rows.drop(*carry_cols)
+        .repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)),

@@ -19,7 +19,7 @@ def duckdb_connection(data_root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, rounded: bool = True):
     if v is None:
         return None
     if isinstance(v, bool):
@@ -29,7 +29,7 @@ def _norm(v):
             return "NaN"
         if v == 0:
             return 0.0
-        return float(f"{v:.9g}")
+        return float(f"{v:.9g}") if rounded else v
     if isinstance(v, int):
         return float(v) if abs(v) < 2**53 else v
     if isinstance(v, dt.datetime):
@@ -37,18 +37,45 @@ def _norm(v):
     if isinstance(v, dt.date):
         return v.isoformat()
     if hasattr(v, "__float__") and not isinstance(v, str):
-        return _norm(float(v))
+        return _norm(float(v), rounded)
     return v
 
 
-def normalise(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in rows)
+def normalise(rows, rounded: bool = True) -> Counter:
+    return Counter(tuple(_norm(v, rounded) for v in row) for row in rows)
+
+
+def _sort_key(row):
+    # Coarse rounding only orders the rows; values are then compared with a tolerance.
+    key = []
+    for v in row:
+        if isinstance(v, float) and not math.isnan(v):
+            key.append((1, float(f"{v:.5g}"), ""))
+        elif v is None:
+            key.append((0, 0.0, ""))
+        else:
+            key.append((2, 0.0, str(v)))
+    return key
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+    return x == y
+
+
+def _same_with_tolerance(a: Counter, b: Counter) -> bool:
+    left = sorted(a.elements(), key=_sort_key)
+    right = sorted(b.elements(), key=_sort_key)
+    return len(left) == len(right) and all(
+        len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y)) for x, y in zip(left, right)
+    )
 
 
 def diff(spark_rows, duck_rows, limit: int = 5) -> str:
-    """Empty when equal; otherwise a short description of the differences."""
+    """Empty when equal (floats within a relative 1e-9); otherwise a short description of the differences."""
     a, b = normalise(spark_rows), normalise(duck_rows)
-    if a == b:
+    if a == b or _same_with_tolerance(normalise(spark_rows, False), normalise(duck_rows, False)):
         return ""
     only_spark = list((a - b).elements())[:limit]
     only_duck = list((b - a).elements())[:limit]

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import same_rows
 from starmart.operators.keys import last_value_per_key, with_dense_id
+from starmart.plans import star
+from starmart.sources import inputs
+from starmart.sql import load_sql
+from tests.compare import diff, duckdb_connection
 
 
 def _key(v):
@@ -59,3 +63,30 @@ def test_last_value_per_key(spark):
     )
     got = {r["code"]: r["label"] for r in last_value_per_key(df, ["code"], "label", ["file_name", "line_no"]).collect()}
     assert got == {"A": "new", "B": "only"}
+
+
+def test_fact_ids_hold_across_many_partitions(spark, sf001):
+    # Without coalescing every range partition is kept, so partition order must equal key order.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        arrivals = inputs.read_arrivals(spark, sf001)
+        parts = star.fact_immigration(arrivals)
+        got = parts.collect()
+        plan = parts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = duckdb_connection(sf001).execute(load_sql("fact_immigration")).fetchall()
+    assert diff(got, expected) == ""
+    assert "dense_id-" in plan
+
+
+def test_range_shuffle_is_the_last_exchange_before_numbering(spark, sf0001):
+    arrivals = inputs.read_arrivals(spark, sf0001)
+    raw = [f"_raw_{c}" for c in star.FACT_SOURCE_COLUMNS]
+    rows = arrivals.select(*star.fact_visit_expressions(), *[F.col(c).alias(r) for c, r in zip(star.FACT_SOURCE_COLUMNS, raw)])
+    order = [c for c in star.FACT_IMMIGRATION.columns if c != "immigration_id"]
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    positioned = rows.distinct().drop(*raw).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    plan = positioned._jdf.queryExecution().executedPlan().toString()
+    first_exchange = plan.index("Exchange")
+    assert plan[first_exchange:].startswith("Exchange rangepartitioning")
