@@ -15,17 +15,45 @@ from starmart.functions.conversions import number_to_int
 from starmart.plans.climate import month_readings
 from starmart.plans.fields import stay_days
 
-# Relative standard deviation asked of HyperLogLog++; keeps estimates well inside 5%.
+# Relative standard deviation asked of HyperLogLog++ (2^14 registers per group).
 DISTINCT_RSD = 0.01
+# Groups whose estimate is below this are counted exactly: one register collision among a handful of
+# values is already a large relative error, while counting a small group exactly is cheap.
+EXACT_BELOW = 1000
 # Accuracy of percentile_approx: the rank error is at most 1/accuracy.
 PERCENTILE_ACCURACY = 10_000
 
 
+def _refine_small_groups(estimates: DataFrame, pairs: DataFrame, key: str, value: str, est: str) -> DataFrame:
+    """Replace estimates below :data:`EXACT_BELOW` by exact distinct counts of ``value`` per ``key``.
+
+    Only rows of the small groups are counted exactly (a semi-join on their
+    keys), so the exact pass touches few rows however large the input is.
+    """
+    small = estimates.where(F.col(est) < EXACT_BELOW).select(key)
+    exact = (
+        pairs.join(small, pairs[key].eqNullSafe(small[key]), "left_semi")
+        .groupBy(key)
+        .agg(F.count_distinct(value).cast("double").alias("_exact"))
+    )
+    joined = estimates.join(exact, estimates[key].eqNullSafe(exact[key]), "left")
+    return joined.select(estimates[key], F.coalesce("_exact", F.col(est)).alias(est), *[
+        estimates[c] for c in estimates.columns if c not in (key, est)
+    ])
+
+
 def approx_distinct_travellers_per_port(arrivals: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct record ids per port of entry."""
-    return arrivals.groupBy(F.col("i94port").alias("port_code")).agg(
-        F.approx_count_distinct("cicid", rsd).cast("double").alias("approx_arrivals")
+    """Estimated distinct record ids per port of entry.
+
+    Each port gets a HyperLogLog++ sketch of its record ids (hashed to 64
+    bits first: whole-number doubles spread poorly over the registers);
+    ports estimated below :data:`EXACT_BELOW` are then counted exactly.
+    """
+    pairs = arrivals.select(
+        F.col("i94port").alias("port_code"), F.when(F.col("cicid").isNotNull(), F.xxhash64("cicid")).alias("_id")
     )
+    estimates = pairs.groupBy("port_code").agg(F.approx_count_distinct("_id", rsd).cast("double").alias("approx_arrivals"))
+    return _refine_small_groups(estimates, pairs, "port_code", "_id", "approx_arrivals")
 
 
 def approx_column_profile(arrivals: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -36,18 +64,21 @@ def approx_column_profile(arrivals: DataFrame, rsd: float = DISTINCT_RSD) -> Dat
     column in an ordinary hash aggregate (a single row holding 28 sketches
     would make a very wide aggregation buffer). Values are hashed to 64 bits
     first so that all columns share one type; a collision is far below the
-    sketch's own error.
+    sketch's own error. Columns estimated below :data:`EXACT_BELOW` distinct
+    values are counted exactly.
     """
     pairs = [
         F.struct(F.lit(c).alias("column_name"), F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("value"))
         for c in arrivals.columns
     ]
     long = arrivals.select(F.explode(F.array(*pairs)).alias("_p")).select("_p.column_name", "_p.value")
-    return long.groupBy("column_name").agg(
+    estimates = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("value").isNull()).alias("n_null"),
         F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"),
     )
+    refined = _refine_small_groups(estimates, long, "column_name", "value", "approx_distinct")
+    return refined.select("column_name", "n_rows", "n_null", "approx_distinct")
 
 
 def approx_stay_quantiles(arrivals: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
