@@ -6,8 +6,6 @@ import datetime as dt
 import math
 import os
 
-import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import forecasts, matching, models, star
