@@ -33,8 +33,8 @@ from starmart.session import materialise
 FREQUENT_TOKENS = 200_000
 MODEL_WORDS = 512
 DIMENSIONS = 24
-NOISE = 32
-BATCH = 8192
+NOISE = 64
+BATCH = 4096
 ROUNDS = 2
 _REMEMBERED = 400_000
 END = b""
@@ -157,15 +157,15 @@ class LogBilinear:
     def flat(self) -> np.ndarray:
         return np.concatenate([p.ravel() for p in self.parts])
 
-    def step(self, before: np.ndarray, last: np.ndarray, word: np.ndarray, weight: np.ndarray, random: np.random.Generator, rate: float = 0.1) -> None:
+    def step(self, before: np.ndarray, last: np.ndarray, word: np.ndarray, random: np.random.Generator, rate: float = 0.05) -> None:
         """One step of noise-contrastive estimation: tell each word from words drawn by frequency alone."""
         context, near, far, target, bias = self.parts
         hidden = context[last] @ near + context[before] @ far
         noise = random.choice(len(self.shares), NOISE, p=self.shares / self.shares.sum())
         odds = np.log(NOISE * self.shares).astype(np.float32)
         sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-        real = (sigmoid((hidden * target[word]).sum(1) + bias[word] - odds[word]) - 1) * weight
-        false = sigmoid(hidden @ target[noise].T + bias[noise] - odds[noise]) * weight[:, None]
+        real = (sigmoid((hidden * target[word]).sum(1) + bias[word] - odds[word]) - 1) / len(word)
+        false = sigmoid(hidden @ target[noise].T + bias[noise] - odds[noise]) / len(word)
         back = real[:, None] * target[word] + false @ target[noise]
         grads = [np.zeros_like(p) for p in self.parts]
         _add_rows(grads[0], last, back @ near.T)
@@ -203,26 +203,36 @@ def _in_context(words: bytes, end: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return led[:-2], led[1:-1], own
 
 
+def _triples(texts: list[bytes], end: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct triples of neighbouring words in ``texts``, each as one number, and how often they stand there."""
+    before, last, word = map(np.concatenate, zip(*(_in_context(w, end) for w in texts), strict=True))
+    return np.unique((before * n + last) * n + word, return_counts=True)
+
+
 def train(encoded: DataFrame, shares: np.ndarray, end: int, rounds: int = ROUNDS) -> LogBilinear:
-    """Fit copies of the model to the shares of ``encoded`` that tasks hold, and average them, ``rounds`` times."""
+    """Fit copies of the model to the shares of ``encoded`` that tasks hold, and average them, ``rounds`` times.
+
+    A task first counts the word triples of all its texts; the steps then draw
+    from them by their counts, so long runs of the same words cost no more
+    than short ones.
+    """
     model, n = LogBilinear(shares), len(shares)
 
     def fit(start: np.ndarray, seed: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, random, seen = LogBilinear(shares, start), np.random.default_rng(seed), 0
+            found = []
             for batch in batches:
-                if not batch.num_rows:
-                    continue
-                before, last, word = map(np.concatenate, zip(*(_in_context(w, end) for w in batch.column("words").to_pylist()), strict=True))
-                triples, times = np.unique((before * n + last) * n + word, return_counts=True)
-                seen += len(word)
-                for _ in range(max(1, -(-40 * BATCH // len(triples)) if len(triples) < 40 * BATCH else 1)):
-                    order = random.permutation(len(triples))
-                    for at in np.array_split(order, -(-len(order) // BATCH)):
-                        t = triples[at]
-                        own.step(t // n // n, t // n % n, t % n, (times[at] / times[at].sum()).astype(np.float32), random)
-            if seen:
-                yield pa.RecordBatch.from_arrays([pa.array([float(seen)]), pa.array([own.flat()])], ["seen", "parameters"])
+                texts = batch.column("words").to_pylist()
+                found += [_triples(texts[k : k + 1000], end, n) for k in range(0, len(texts), 1000)]
+            if not found:
+                return
+            triples, own_place = np.unique(np.concatenate([t for t, _ in found]), return_inverse=True)
+            reach = np.cumsum(np.bincount(own_place, np.concatenate([times for _, times in found])))
+            own, random = LogBilinear(shares, start), np.random.default_rng(seed)
+            for _ in range(max(len(triples) // BATCH, 100)):
+                t = triples[np.searchsorted(reach, random.random(BATCH) * reach[-1], side="right")]
+                own.step(t // n // n, t // n % n, t % n, random)
+            yield pa.RecordBatch.from_arrays([pa.array([float(reach[-1])]), pa.array([own.flat()])], ["seen", "parameters"])
 
         return run
 

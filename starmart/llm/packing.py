@@ -11,6 +11,8 @@ its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,22 +25,39 @@ from starmart.session import materialise
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 # Words whose token ids a task remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
+# Plain words: Latin letters, then marks other than the apostrophe, which may part a word in other places.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+# How byte-level vocabularies spell bytes: visible ones as themselves, the rest as the characters from 256 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_SPELLED = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - _VISIBLE))}
 
 
 class WordIds(dict):
-    """Token ids of single words as little-endian unsigned 32-bit numbers; the tokenizer never looks across white space."""
+    """Token ids of single words as little-endian unsigned 32-bit numbers.
+
+    For a tokenizer that never looks across white space, lower-cases its
+    input and takes letters and marks apart. A plain word goes straight to
+    its model, which is several times faster than a full call.
+    """
 
     def __init__(self, tokenizer_path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[word] = ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
+        if plain := _PLAIN.fullmatch(word):
+            spelled = plain[1].lower().encode().decode("latin-1").translate(_SPELLED)
+            ids = [t.id for t in self.model.tokenize(spelled)]
+            marks = self[plain[2]] if plain[2] else b""
+        else:
+            ids, marks = self.tokenizer.encode(word, add_special_tokens=False).ids, b""
+        self[word] = found = struct.pack(f"<{len(ids)}I", *ids) + marks
+        return found
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str | None = None, size: int = SEQUENCE_TOKENS) -> DataFrame:
