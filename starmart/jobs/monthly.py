@@ -1,4 +1,4 @@
-"""Incremental refresh of one reporting month of a month-partitioned fact table."""
+"""Refresh of one reporting month of a month-partitioned fact table."""
 
 from __future__ import annotations
 
@@ -7,28 +7,17 @@ from pyspark.sql import functions as F
 
 from starmart.plans.star import FACT_SOURCE_COLUMNS, fact_visit_expressions
 
-MONTH_KEYS = ("report_year", "report_month")
-
 
 def refresh_reporting_month(arrivals: DataFrame, table_path: str, year: int, month: int) -> DataFrame:
-    """Replace the ``(year, month)`` partition of a fact table partitioned by reporting month.
+    """Replace one month of a fact table with folders ``report_year=<y>/report_month=<m>``.
 
-    The month filter reaches the Parquet scan as a pushed filter; dynamic
-    partition overwrite replaces only that one partition, so every other
-    month's files stay byte-for-byte as they were. The table is created on
-    first use. Returns the partition's rows as read back.
+    The month filter reaches the Parquet scan. Only the month's own folder is
+    written, so every other month's files stay as they were, and a month that
+    has lost all its rows ends up empty. The table is created on first use.
+    Returns the month's rows as read back.
     """
-    spark = arrivals.sparkSession
     raw = arrivals.where((F.col("i94yr") == float(year)) & (F.col("i94mon") == float(month)))
     rows = raw.select(*FACT_SOURCE_COLUMNS).distinct().select(*fact_visit_expressions()[:-1])
-    (
-        rows.withColumn("report_year", F.lit(year))
-        .withColumn("report_month", F.lit(month))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*MONTH_KEYS)
-        .parquet(table_path)
-    )
-    stored = spark.read.parquet(table_path)
-    month_rows = stored.where((F.col("report_year") == year) & (F.col("report_month") == month))
-    return month_rows.drop(*MONTH_KEYS)
+    folder = f"{table_path.rstrip('/')}/report_year={year}/report_month={month}"
+    rows.write.mode("overwrite").parquet(folder)
+    return arrivals.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -3,15 +3,15 @@
 Nothing is loaded unless every blocking check passes on all nine tables:
 mandatory columns must hold no null and keys must not repeat (in append mode,
 across the rows already loaded plus the new ones). The temperature table's
-(dt, city) repeats are reported but never block, because different cities
-share names.
+faults are reported but never block: different cities share names, and rows
+whose date cannot be read go to a table of rejects.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -22,6 +22,9 @@ from starmart.sinks.catalog import create_database_if_absent, create_table_if_ab
 from starmart.sinks.files import read_staged
 from starmart.sources.inputs import StarInputs
 
+# Ends the name of the table that holds a table's incomplete rows.
+REJECTS = "_rejects"
+
 LOAD_REPORT_SCHEMA = StructType(
     [
         StructField("table_name", StringType(), False),
@@ -74,9 +77,7 @@ def check_star_schema(
             "n_rows": int(counts[spec.name]["n_rows"]),
             "null_violations": int(counts[spec.name]["null_violations"]),
             "key_violations": int(keys[spec.name]),
-            "blocking": bool(
-                counts[spec.name]["null_violations"] or (spec.key_blocks_load and keys[spec.name])
-            ),
+            "blocking": spec.key_blocks_load and bool(counts[spec.name]["null_violations"] or keys[spec.name]),
         }
         for spec in STAR_TABLES
     ]
@@ -100,16 +101,17 @@ def load_staged_star_schema(
     report = check_star_schema(spark, root, database, append=mode == "append")
     loaded = not any(r["blocking"] for r in report)
     if loaded:
+        loads = []
         for spec in STAR_TABLES:
-            create_table_if_absent(spark, _qualified(database, spec.name), spec.schema)
-        run_concurrently(
-            [
-                lambda s=spec: insert_by_name(
-                    read_staged(spark, root, s.name, s.columns), _qualified(database, s.name), overwrite=mode == "overwrite"
-                )
-                for spec in STAR_TABLES
-            ]
-        )
+            staged = read_staged(spark, root, spec.name, spec.columns)
+            parts = {spec.name: staged}
+            if not spec.key_blocks_load:
+                complete = reduce(Column.__and__, [F.col(c).isNotNull() for c in spec.mandatory])
+                parts = {spec.name: staged.where(complete), f"{spec.name}{REJECTS}": staged.where(~complete)}
+            for name, rows in parts.items():
+                create_table_if_absent(spark, _qualified(database, name), spec.schema)
+                loads.append(lambda n=name, r=rows: insert_by_name(r, _qualified(database, n), overwrite=mode == "overwrite"))
+        run_concurrently(loads)
     rows = [
         (r["table_name"], r["n_rows"], r["null_violations"], r["key_violations"], loaded) for r in report
     ]

@@ -43,7 +43,8 @@ def connected_components(
     for round_no in range(1, max_rounds + 1):
         # Each node's current label, and the smallest label inside each group it belongs to.
         with_labels = edges.join(labels, "node")
-        group_min = with_labels.groupBy("group").agg(F.min("component").alias("_group_min"))
+        # Written out first: a join can split a hot group only if neither side is an aggregate on the key.
+        group_min = materialise(with_labels.groupBy("group").agg(F.min("component").alias("_group_min")), "group_minima")
         offers = with_labels.join(group_min, "group")
         # A node takes the smallest label of its groups; its label's node (the root of its tree) is
         # hooked to it as well, so whole trees merge in one round.
@@ -72,5 +73,5 @@ def connected_components(
 
 def component_sizes(labels: DataFrame) -> DataFrame:
     """``(node, component, size)``: the size is counted per component, then joined back."""
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    sizes = materialise(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component_sizes")
     return labels.join(sizes, "component")

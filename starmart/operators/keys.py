@@ -33,7 +33,6 @@ def with_dense_id(
     id_col: str,
     order_cols: Sequence[str],
     deduplicate: bool = False,
-    carry_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Number rows 0 to n-1 in ascending order of ``order_cols`` (nulls first).
 
@@ -41,9 +40,7 @@ def with_dense_id(
     partitioned. Rows equal in every ``order_cols`` column get consecutive
     ids in some order; since such rows are identical in the result, a rerun
     gives the same table. With ``deduplicate`` the rows are first made
-    distinct over all columns, ``carry_cols`` included; the carried columns
-    only take part in that step and are then dropped (the fact table keeps
-    raw rows apart that convert to equal rows this way).
+    distinct.
 
     Plan: the distinct (when asked) is its own aggregate, combined map-side
     before its shuffle; then one range shuffle over the ordering columns
@@ -58,8 +55,7 @@ def with_dense_id(
     keys = [F.col(c).asc_nulls_first() for c in order_cols]
     rows = df.distinct() if deduplicate else df
     positioned = materialise(
-        rows.drop(*carry_cols)
-        .repartitionByRange(*keys)
+        rows.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)),

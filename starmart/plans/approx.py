@@ -1,6 +1,6 @@
 """Approximate profiles: sketches instead of exact distinct counts and quantiles.
 
-HyperLogLog++ (``approx_count_distinct``) and the Greenwald-Khanna style
+HyperLogLog sketches (``hll_sketch_agg``) and the Greenwald-Khanna style
 ``percentile_approx`` are partial aggregates: every task builds a small
 sketch and only sketches are shuffled, so hot groups cost no more than cold
 ones and memory per group is bounded.
@@ -8,77 +8,42 @@ ones and memory per group is bounded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.conversions import number_to_int
 from starmart.plans.climate import month_readings
 from starmart.plans.fields import stay_days
 
-# Relative standard deviation asked of HyperLogLog++ (2^14 registers per group).
-DISTINCT_RSD = 0.01
-# Groups whose estimate is below this are counted exactly: one register collision among a handful of
-# values is already a large relative error, while counting a small group exactly is cheap.
-EXACT_BELOW = 1000
+# Base-two logarithm of the number of buckets in a distinct-count sketch.
+SKETCH_SIZE = 14
 # Accuracy of percentile_approx: the rank error is at most 1/accuracy.
 PERCENTILE_ACCURACY = 10_000
 
 
-def _refine_small_groups(estimates: DataFrame, pairs: DataFrame, key: str, value: str, est: str) -> DataFrame:
-    """Replace estimates below :data:`EXACT_BELOW` by exact distinct counts of ``value`` per ``key``.
-
-    Only rows of the small groups are counted exactly (a semi-join on their
-    keys), so the exact pass touches few rows however large the input is.
-    """
-    small = estimates.where(F.col(est) < EXACT_BELOW).select(key)
-    exact = (
-        pairs.join(small, pairs[key].eqNullSafe(small[key]), "left_semi")
-        .groupBy(key)
-        .agg(F.count_distinct(value).cast("double").alias("_exact"))
-    )
-    joined = estimates.join(exact, estimates[key].eqNullSafe(exact[key]), "left")
-    return joined.select(estimates[key], F.coalesce("_exact", F.col(est)).alias(est), *[
-        estimates[c] for c in estimates.columns if c not in (key, est)
-    ])
+def approx_distinct(column: str) -> Column:
+    """Estimated number of distinct non-null values, as an aggregate."""
+    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_SIZE)).cast("double")
 
 
-def approx_distinct_travellers_per_port(arrivals: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct record ids per port of entry.
+def approx_distinct_travellers_per_port(arrivals: DataFrame) -> DataFrame:
+    """Estimated distinct record ids per port of entry."""
+    return arrivals.groupBy(F.col("i94port").alias("port_code")).agg(approx_distinct("cicid").alias("approx_arrivals"))
 
-    Each port gets a HyperLogLog++ sketch of its record ids (hashed to 64
-    bits first: whole-number doubles spread poorly over the registers);
-    ports estimated below :data:`EXACT_BELOW` are then counted exactly.
-    """
-    pairs = arrivals.select(
-        F.col("i94port").alias("port_code"), F.when(F.col("cicid").isNotNull(), F.xxhash64("cicid")).alias("_id")
-    )
-    estimates = pairs.groupBy("port_code").agg(F.approx_count_distinct("_id", rsd).cast("double").alias("approx_arrivals"))
-    return _refine_small_groups(estimates, pairs, "port_code", "_id", "approx_arrivals")
 
-
-def approx_column_profile(arrivals: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per column: rows, exact nulls (NaN is not null) and estimated distinct non-null values.
-
-    Each row is unpivoted into one (column, value hash) pair per column and
-    the pairs are aggregated per column, so every task keeps one sketch per
-    column in an ordinary hash aggregate (a single row holding 28 sketches
-    would make a very wide aggregation buffer). Values are hashed to 64 bits
-    first so that all columns share one type; a collision is far below the
-    sketch's own error. Columns estimated below :data:`EXACT_BELOW` distinct
-    values are counted exactly.
-    """
-    pairs = [
-        F.struct(F.lit(c).alias("column_name"), F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("value"))
+def approx_column_profile(arrivals: DataFrame) -> DataFrame:
+    """Per column: rows, exact nulls (NaN is not null) and estimated distinct non-null values, in one pass."""
+    profiles = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(F.col(c).isNull()).alias("n_null"),
+            approx_distinct(c).alias("approx_distinct"),
+        )
         for c in arrivals.columns
     ]
-    long = arrivals.select(F.explode(F.array(*pairs)).alias("_p")).select("_p.column_name", "_p.value")
-    estimates = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("value").isNull()).alias("n_null"),
-        F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"),
-    )
-    refined = _refine_small_groups(estimates, long, "column_name", "value", "approx_distinct")
-    return refined.select("column_name", "n_rows", "n_null", "approx_distinct")
+    return arrivals.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def approx_stay_quantiles(arrivals: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
@@ -113,13 +78,14 @@ def approx_top_ports(arrivals: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def sample_arrivals_by_state(arrivals: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row kept independently with probability ``fraction``, so every state is sampled at that rate.
+    """Each row kept with probability ``fraction``, so every state is sampled at that rate.
 
-    Bernoulli sampling needs no grouping at all: each stratum's sample is
-    binomial around ``fraction * n``. The same seed and input files give the
-    same sample.
+    A hash of the row's file, its place there and the seed decides, so the
+    same seed and files give the same sample however the files are split into
+    tasks. ``arrivals`` must come straight from a Parquet scan.
     """
-    return arrivals.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    return arrivals.where(F.pmod(place, F.lit(1_000_000)) < fraction * 1_000_000)
 
 
 def approx_median_temperature_per_country(temperatures: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:

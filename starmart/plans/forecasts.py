@@ -19,41 +19,45 @@ def _month_index(c: str) -> F.Column:
 
 
 def port_month_history(arrivals: DataFrame) -> DataFrame:
-    """Distinct records per port and month, with zero for months without records inside its span."""
+    """Distinct records per port and month, from its first month to the last one of all ports; months without records count 0."""
     counts = port_month_counts(arrivals)
-    spans = counts.groupBy("port_code").agg(F.min("arrival_month").alias("_first"), F.max("arrival_month").alias("_last"))
-    months = spans.select(
+    spans = counts.groupBy("port_code").agg(F.min("arrival_month").alias("_first"))
+    until = spans.withColumn("_last", counts.select(F.max("arrival_month")).scalar())
+    months = until.select(
         "port_code", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("arrival_month")
     )
     filled = months.join(counts, ["port_code", "arrival_month"], "left")
     return filled.select("port_code", "arrival_month", F.coalesce("arrivals", F.lit(0)).alias("arrivals"))
 
 
-def forecast_port_arrivals(arrivals: DataFrame, horizon: int = 3, min_months: int = 3) -> DataFrame:
-    """Monthly distinct records per port for the ``horizon`` months after its last month.
+# Added to the spread of the months in each fit: short histories hardly tilt the line, long ones set it freely.
+DAMPING = 1.0
 
-    A straight line fitted by least squares to the port's monthly history
-    (zeros for empty months) is extended; ports with fewer than
-    ``min_months`` months get their mean. Forecasts are never negative.
+
+def forecast_port_arrivals(arrivals: DataFrame, horizon: int = 3) -> DataFrame:
+    """Monthly distinct records per port for the ``horizon`` months after the last recorded one.
+
+    A straight line is fitted to the port's monthly history (see
+    :func:`port_month_history`), its slope damped by :data:`DAMPING`, and
+    extended. Forecasts are never negative.
     """
     history = port_month_history(arrivals).withColumn("_t", _month_index("arrival_month"))
+    slope = F.regr_sxy("arrivals", "_t") / (F.regr_sxx("arrivals", "_t") + DAMPING)
     fits = history.groupBy("port_code").agg(
         F.count(F.lit(1)).alias("n_months"),
         F.max("arrival_month").alias("_last"),
         F.max("_t").alias("_last_t"),
+        F.avg("_t").alias("_mean_t"),
         F.avg("arrivals").alias("_mean"),
-        F.regr_slope("arrivals", "_t").alias("_slope"),
-        F.regr_intercept("arrivals", "_t").alias("_intercept"),
+        slope.alias("_slope"),
     )
     steps = fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h"))
-    trend = F.col("_intercept") + F.col("_slope") * (F.col("_last_t") + F.col("_h"))
-    use_trend = (F.col("n_months") >= min_months) & F.col("_slope").isNotNull()
-    value = F.when(use_trend, trend).otherwise(F.col("_mean"))
+    value = F.col("_mean") + F.col("_slope") * (F.col("_last_t") + F.col("_h") - F.col("_mean_t"))
     return steps.select(
         "port_code",
         F.add_months("_last", F.col("_h")).alias("forecast_month"),
         F.greatest(value, F.lit(0.0)).alias("forecast_arrivals"),
-        F.when(use_trend, F.lit("linear_trend")).otherwise(F.lit("mean")).alias("method"),
+        F.lit("damped_trend").alias("method"),
         "n_months",
     )
 
@@ -63,7 +67,9 @@ def temperature_forecast(temperatures: DataFrame, horizon: int = 12, window_year
 
     The forecast is the series' climatology for the calendar month over its
     last ``window_years`` years, shifted by the linear trend of its monthly
-    anomalies over the same window.
+    anomalies over the same window. A calendar month the series never
+    recorded takes the climatology of the same coordinates under another
+    spelling, else that of the country.
     """
     readings = month_readings(temperatures)
     last = readings.groupBy(*SERIES).agg(F.max("dt").alias("_last"))
@@ -82,5 +88,10 @@ def temperature_forecast(temperatures: DataFrame, horizon: int = 12, window_year
     steps = steps.select(*SERIES, "_slope", "_center", F.add_months("_last", F.col("_h")).alias("dt"))
     steps = steps.select("*", F.month("dt").alias("_cm"), (F.year("dt") + (F.month("dt") - 1) / 12.0).alias("_x"))
     joined = steps.join(clim, [*SERIES, "_cm"], "left")
-    value = F.col("_normal") + F.col("_slope") * (F.col("_x") - F.col("_center"))
+    spelled_alike = F.upper(F.trim(F.col("country"))).alias("_country")
+    for name, keys in (("_place", ["latitude", "longitude"]), ("_nation", [])):
+        keys = ["_country", *keys, "_cm"]
+        shared = clim.withColumn("_country", spelled_alike).groupBy(*keys).agg(F.avg("_normal").alias(name))
+        joined = joined.withColumn("_country", spelled_alike).join(shared, keys, "left")
+    value = F.coalesce("_normal", "_place", "_nation") + F.col("_slope") * (F.col("_x") - F.col("_center"))
     return joined.select(*SERIES, "dt", value.alias("forecast_temperature"))

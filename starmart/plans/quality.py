@@ -84,7 +84,9 @@ def read_quarantine(spark: SparkSession, output_path: str) -> DataFrame:
     """The quarantined rows under an output folder (none when nothing failed)."""
     try:
         stored = spark.read.parquet(output_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], "cicid double, failed_rules array<string>")
     return stored.where(F.col("outcome") == QUARANTINE)
 

@@ -182,17 +182,12 @@ def fact_visit_expressions() -> list:
 def fact_immigration(arrivals: DataFrame) -> DataFrame:
     """One row per distinct raw visit record, converted, with a dense ``immigration_id``.
 
-    Distinctness is taken on the raw values, which ride along until then:
-    raw rows that convert to equal rows (cicid 1.1 and 1.2) stay separate.
+    Distinctness is taken on the raw values: raw rows that convert to equal
+    rows (cicid 1.1 and 1.2) stay separate.
     """
-    raw = [f"_raw_{c}" for c in FACT_SOURCE_COLUMNS]
-    rows = arrivals.select(
-        *fact_visit_expressions(),
-        *[F.col(c).alias(r) for c, r in zip(FACT_SOURCE_COLUMNS, raw)],
-    )
+    rows = arrivals.select(*FACT_SOURCE_COLUMNS).distinct().select(*fact_visit_expressions())
     spec = FACT_IMMIGRATION
-    numbered = with_dense_id(rows, spec.id_col, _order_columns(spec), deduplicate=True, carry_cols=raw)
-    return numbered.select(*spec.columns)
+    return with_dense_id(rows, spec.id_col, _order_columns(spec)).select(*spec.columns)
 
 
 def dim_immigration_personal(arrivals: DataFrame) -> DataFrame:

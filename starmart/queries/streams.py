@@ -1,10 +1,6 @@
 """Streaming queries: the arrivals data set read as a stream of Parquet files.
 
-When ``arrivals.parquet`` is a folder of files, the stream watches that
-folder and takes one file per micro-batch; when it is a single file, the
-stream watches the data root with a glob filter on its name. Either way the
-given data set is read as it is. Checkpoints and sinks go to a new folder
-under the shared checkpoint folder.
+Checkpoints and sinks go to a new folder under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -18,13 +14,9 @@ from starmart.streaming import arrivals as streams
 
 
 def _stream(spark: SparkSession, root: str) -> DataFrame:
-    arrivals = inputs.read_arrivals(spark, root)
+    # As a pattern, the path may name a single file as well as a folder of files.
     path = inputs.table_path(root, "arrivals")
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    files = arrivals.inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
-        return streams.arrivals_stream(spark, root, arrivals.schema, file_glob=name, max_files_per_trigger=1)
-    return streams.arrivals_stream(spark, path, arrivals.schema, max_files_per_trigger=1)
+    return streams.arrivals_stream(spark, f"{path[:-1]}[{path[-1]}]", inputs.read_arrivals(spark, root).schema)
 
 
 def stream_fact_immigration(spark: SparkSession, root: str) -> DataFrame:

@@ -13,9 +13,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.sinks.folders import is_finished
+
 PARTITION_SUFFIX = "_partition"
 
 
+class UnfinishedTable(RuntimeError):
+    """Raised when a staged table is read whose write never finished."""
+
+
 def table_location(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
@@ -46,7 +52,9 @@ def write_parquet_partitioned(df: DataFrame, root: str, table: str, key: str) ->
 
 
 def read_staged(spark: SparkSession, root: str, table: str, columns: tuple[str, ...] | None = None) -> DataFrame:
-    """Read a staged table; partition copy columns are dropped."""
+    """Read a staged table; partition copy columns are dropped. A table whose write did not finish is refused."""
+    if not is_finished(spark, table_location(root, table)):
+        raise UnfinishedTable(f"{table_location(root, table)} was not written to its end; stage it again")
     df = spark.read.parquet(table_location(root, table))
     df = df.drop(*[c for c in df.columns if c.endswith(PARTITION_SUFFIX)])
     return df.select(*columns) if columns else df

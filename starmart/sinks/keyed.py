@@ -1,79 +1,64 @@
-"""A Parquet table kept current by key: merges replace older rows, insert new keys.
+"""A Parquet table kept current by key: later merges replace older rows, insert new keys.
 
-Without a transactional table format, a merge rewrites only the hash buckets
-its keys fall into: the table is partitioned by ``_bucket`` =
-``pmod(xxhash64(key), buckets)``, the merge reads the touched buckets (a
-partition-pruned scan), picks one winner per key over old and new rows,
-writes the result once to the shared scratch folder, and writes it back with
-dynamic partition overwrite, which leaves untouched buckets as they are.
-Because the winner of a key is a deterministic function of all rows ever
-merged, replaying a merge (for example after a restart) changes nothing.
+Every merge writes its rows to a folder of its own, named by the merge's
+number, and touches no other. The row that counts for each key is chosen when
+the table is read. A merge that stopped half-way has no success marker and
+does not count; run again under its number, it replaces only its own folder.
+So no stop, wherever it comes, can lose a row of another merge. Merges write
+with as many tasks as their input has.
+
+Reading costs more with every merge; :meth:`KeyedTable.compact` writes the
+current rows to one new folder, which takes the place of the merges before it
+once it is finished. Older folders stay until the owner of the storage
+removes them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from starmart.session import materialise
+from starmart.sinks.folders import children, is_finished
 
-BUCKET = "_bucket"
+MERGE, COMPACTED = "merge", "compacted"
 
 
 class KeyedTable:
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: str,
-        schema: StructType,
-        winners: Callable[[DataFrame], DataFrame],
-        buckets: int = 64,
-    ) -> None:
+    """``winners`` picks one row per key, the same one however the rows are ordered or repeated."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, winners: Callable[[DataFrame], DataFrame]) -> None:
         self.spark = spark
-        self.path = path
-        self.key = key
+        self.path = path.rstrip("/")
         self.schema = schema
         self.winners = winners
-        self.buckets = buckets
 
-    def _stored_schema(self) -> StructType:
-        return StructType([*self.schema.fields, StructField(BUCKET, IntegerType(), True)])
+    def _finished(self, kind: str) -> list[int]:
+        """Numbers of the finished folders of one kind, in order."""
+        names = [n.split("-") for n in children(self.spark, self.path)]
+        return sorted(int(n) for k, n in (x for x in names if len(x) == 2) if k == kind and is_finished(self.spark, f"{self.path}/{kind}-{n}"))
 
-    def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        except AnalysisException:
-            return None
+    def _folders(self) -> list[str]:
+        """The newest compaction and the merges after it."""
+        compacted = self._finished(COMPACTED)[-1:]
+        merges = [n for n in self._finished(MERGE) if not compacted or n > compacted[0]]
+        return [f"{self.path}/{COMPACTED}-{n}" for n in compacted] + [f"{self.path}/{MERGE}-{n}" for n in merges]
 
     def read(self) -> DataFrame:
         """The current rows (one per key)."""
-        stored = self._stored()
-        if stored is None:
+        folders = self._folders()
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return stored.select(*[f.name for f in self.schema.fields])
+        return self.winners(self.spark.read.schema(self.schema).parquet(*folders)).select(*self.schema.names)
+
+    def merge(self, updates: DataFrame, number: int | None = None) -> None:
+        """Merge rows into the table. A merge run again must come with the ``number`` it had; by default it is the next one."""
+        if number is None:
+            number = max([-1, *self._finished(MERGE)]) + 1
+        self.winners(updates.select(*self.schema.names)).write.mode("overwrite").parquet(f"{self.path}/{MERGE}-{number}")
 
-    def merge(self, updates: DataFrame) -> None:
-        """Merge rows into the table; for each key the winner over old and new rows is kept."""
-        cols = [f.name for f in self.schema.fields]
-        bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-        fresh = materialise(self.winners(updates.select(*cols)).withColumn(BUCKET, bucket), "merge_input")
-        touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]  # at most `buckets` values
-        if not touched:
-            return
-        stored = self._stored()
-        rows = fresh
-        if stored is not None:
-            rows = stored.where(F.col(BUCKET).isin(touched)).unionByName(fresh)
-        merged = materialise(self.winners(rows.select(*cols)).withColumn(BUCKET, bucket), "merge_result")
-        (
-            merged.repartition(BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+    def compact(self) -> None:
+        """Write the current rows to one folder, which then stands for all merges so far."""
+        if merges := self._finished(MERGE):
+            self.read().write.mode("overwrite").parquet(f"{self.path}/{COMPACTED}-{merges[-1]}")

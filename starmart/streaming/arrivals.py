@@ -116,14 +116,13 @@ def newest_batch_row(rows: DataFrame) -> DataFrame:
     return latest.select("cic_id", "_r.*")
 
 
-def stream_first_filing_per_cicid(stream: DataFrame, table_path: str, checkpoint_path: str, buckets: int = 64) -> DataFrame:
+def stream_first_filing_per_cicid(stream: DataFrame, table_path: str, checkpoint_path: str) -> DataFrame:
     """Per record id seen: first valid filing date and the number of distinct valid filing dates.
 
     The running aggregate lives in the state store; each micro-batch emits only
     the ids it changed (update mode) and merges them into a keyed table, so a
     batch costs in proportion to what it touched, not to all ids ever seen.
-    A replayed batch re-emits the same rows under the same batch id, so the
-    merge leaves the table unchanged.
+    A replayed batch replaces only what it wrote before.
     """
     spark = stream.sparkSession
     filings = stream.select(F.col("cicid").try_cast("bigint").alias("cic_id"), filed_date().alias("filed"))
@@ -131,10 +130,10 @@ def stream_first_filing_per_cicid(stream: DataFrame, table_path: str, checkpoint
         F.min("filed").alias("first_filed"), F.count("filed").alias("n_filings")
     )
     schema = spark.createDataFrame([], FIRST_FILING_SCHEMA).schema
-    table = KeyedTable(spark, table_path, "cic_id", schema, newest_batch_row, buckets)
+    table = KeyedTable(spark, table_path, schema, newest_batch_row)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")))
+        table.merge(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
 
     query = (
         per_id.writeStream.outputMode("update")
@@ -147,10 +146,10 @@ def stream_first_filing_per_cicid(stream: DataFrame, table_path: str, checkpoint
     return table.read().drop("_batch")
 
 
-def current_records_table(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTable:
+def current_records_table(spark: SparkSession, path: str) -> KeyedTable:
     """The keyed current table of arrival records (one row per ``cic_id``)."""
     schema = current_record_columns(spark.createDataFrame([], _raw_current_schema())).schema
-    return KeyedTable(spark, path, "cic_id", schema, latest_filing_per_record, buckets)
+    return KeyedTable(spark, path, schema, latest_filing_per_record)
 
 
 def _raw_current_schema() -> str:
@@ -163,14 +162,13 @@ def _raw_current_schema() -> str:
 def stream_merge_refilings(stream: DataFrame, table_path: str, checkpoint_path: str) -> DataFrame:
     """Merge each micro-batch into the keyed current table; re-filings replace older filings.
 
-    The merge is idempotent, so a batch replayed after a restart leaves the
-    table as it was. Returns the table after all input is processed.
+    A batch replayed after a restart replaces only what it wrote before. Returns the table after all input is processed.
     """
     spark = stream.sparkSession
     table = current_records_table(spark, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(current_record_columns(batch).select(*CURRENT_COLUMNS))
+        table.merge(current_record_columns(batch).select(*CURRENT_COLUMNS), batch_id)
 
     query = (
         stream.writeStream.foreachBatch(merge)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import same_rows
-from starmart.jobs import cli, staging, warehouse
+from starmart.jobs import cli, monthly, staging, warehouse
 from starmart.plans import star
-from starmart.sinks.files import read_staged
+from starmart.sinks.files import UnfinishedTable, read_staged
 from starmart.sources import inputs
 
 
@@ -91,3 +92,39 @@ def test_cli_runs_a_job(spark, sf0001, tmp_path):
     )
     assert set(got) == {"fact_immigration", "dim_immigration_personal", "dim_immigration_airline"}
     assert all(n > 0 for n in got.values())
+
+
+def test_an_emptied_month_reads_back_empty(spark, small_inputs, tmp_path):
+    arrivals, table = small_inputs.arrivals, str(tmp_path / "months")
+    may = monthly.refresh_reporting_month(arrivals, table, 2016, 5).count()
+    assert monthly.refresh_reporting_month(arrivals, table, 2016, 6).count() > 0 < may
+    assert monthly.refresh_reporting_month(arrivals.where("i94mon != 6"), table, 2016, 6).count() == 0
+    assert spark.read.parquet(table).where("report_month = 5").count() == may
+    assert monthly.refresh_reporting_month(arrivals.limit(0), str(tmp_path / "new"), 2016, 1).count() == 0
+
+
+def test_unfinished_tables_are_refused(spark, small_inputs, tmp_path):
+    root = tmp_path / "staged"
+    staging.stage_labels(small_inputs.label_files, str(root))
+    (root / "city_code" / "_SUCCESS").unlink()
+    with pytest.raises(UnfinishedTable):
+        read_staged(spark, str(root), "city_code")
+
+
+def test_undated_temperatures_are_set_aside(spark, small_inputs, tmp_path):
+    # Made-up reading whose month names no date.
+    bad = small_inputs.temperatures.limit(1).withColumns({"dt": F.lit("1850-13-01"), "Country": F.lit("United States")})
+    more = replace(small_inputs, temperatures=small_inputs.temperatures.unionByName(bad))
+    report = warehouse.load_star_schema(more, str(tmp_path / "staged"), "rejects_db", "overwrite", str(tmp_path / "wh"))
+    row = next(r for r in report.collect() if r["table_name"] == "dim_immigration_temperature")
+    assert row["loaded"] and row["null_violations"] > 0
+    rejects = spark.table("rejects_db.dim_immigration_temperature_rejects")
+    assert rejects.where("dt IS NOT NULL").count() == 0
+    assert spark.table("rejects_db.dim_immigration_temperature").count() + rejects.count() == row["n_rows"]
+
+
+def test_full_runs_need_all_their_arguments(spark, tmp_path):
+    sources = [x for s in cli.SOURCES for x in (f"--{s}", "nowhere")]
+    for bad in (["stage", *sources], ["load", *sources, "--output_path", "x"], ["load", *sources, "--output_path", "x", "--database", "d", "--mode", "merge"]):
+        with pytest.raises(SystemExit):
+            cli.run(spark, bad)

@@ -24,7 +24,7 @@ def arrivals_frame(spark, rows):
         "cicid double, i94port string, arrdate double, depdate double, i94addr string, i94visa double, "
         "i94cit double, i94mode double, i94bir double, gender string, visatype string, dtaddto string"
     )
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(rows, schema).withColumn("dtadfile", F.lit("20160101"))
 
 
 def test_port_forecast_extends_a_straight_line(spark):
@@ -35,8 +35,9 @@ def test_port_forecast_extends_a_straight_line(spark):
             rows.append((float(cicid), "PA", sas_day(dt.date(2016, month, 5)), None, "QA", 1.0, 100.0, 1.0, 30.0, "F", "B2", None))
     got = forecasts.forecast_port_arrivals(arrivals_frame(spark, rows), horizon=2).orderBy("forecast_month").collect()
     assert [r["forecast_month"] for r in got] == [dt.date(2016, 7, 1), dt.date(2016, 8, 1)]
-    assert [round(r["forecast_arrivals"], 6) for r in got] == [70.0, 80.0]
-    assert all(r["method"] == "linear_trend" and r["n_months"] == 6 for r in got)
+    # Months 1 to 6 spread by 17.5 around their mean, so a slope of 10 is damped to 175 / 18.5.
+    assert [round(r["forecast_arrivals"], 6) for r in got] == [round(35 + 175 / 18.5 * steps, 6) for steps in (3.5, 4.5)]
+    assert all(r["n_months"] == 6 for r in got)
 
 
 def test_port_forecast_counts_empty_months_as_zero(spark):
@@ -97,10 +98,12 @@ def test_state_imputation_beats_the_majority_class(spark, data_dir):
     assert result["n_holdout"] > 100
     assert result["accuracy"] > 2 * result["majority_baseline"]
     imputed = models.impute_missing_state(arrivals, states)
-    missing = arrivals.join(states, arrivals["i94addr"] == states["code"], "left_anti").where(
+    latest = models.latest_filings(arrivals)
+    assert latest.count() == arrivals.select("cicid").distinct().count()
+    missing = latest.join(states, latest["i94addr"] == states["code"], "left_anti").where(
         F.coalesce(F.col("i94addr") != "99", F.lit(True))
     )
-    assert imputed.count() == missing.count()
+    assert imputed.count() == missing.count() == imputed.select("cic_id").distinct().count()
     assert imputed.where(F.col("predicted_state").isNull()).count() == 0
 
 
@@ -121,3 +124,22 @@ def test_ports_link_to_cities_despite_spelling(spark):
     assert (got["P1"]["temperature_city"], got["P1"]["temperature_match"]) == ("Saint Louis", "exact")
     assert (got["P2"]["demographics_city"], got["P2"]["demographics_match"]) == ("Springfield", "phonetic")
     assert got["P3"]["demographics_city"] is None
+
+
+def test_port_forecasts_start_after_the_recorded_period(spark):
+    # Made-up arrivals: port PA ends in March, port PB goes on until June.
+    ends = [("PA", 3), ("PB", 6)]
+    rows = [(float(10 * m + len(p)), p, sas_day(dt.date(2016, m, 5)), None, "QA", 1.0, 1.0, 1.0, 1.0, "F", "B2", None) for p, last in ends for m in range(1, last + 1)]
+    got = forecasts.forecast_port_arrivals(arrivals_frame(spark, rows), horizon=2).collect()
+    assert {(r["port_code"], r["forecast_month"].month) for r in got} == {(p, m) for p in ("PA", "PB") for m in (7, 8)}
+
+
+def test_every_temperature_series_gets_a_full_forecast(spark, sf0001):
+    got = forecasts.temperature_forecast(inputs.read_temperatures(spark, sf0001))
+    assert got.count() > 0
+    assert got.where(F.col("forecast_temperature").isNull()).count() == 0
+
+
+def test_overstay_scores_each_record_once(spark, data_dir):
+    scored = models.overstay_risk_model(inputs.read_arrivals(spark, os.path.join(data_dir, "sf0.01")))
+    assert scored.count() == scored.select("cic_id").distinct().count() > 0

@@ -132,3 +132,16 @@ def test_long_chain_converges_in_few_rounds(spark):
     edges = spark.createDataFrame(memberships, "node long, group long")
     labels = connected_components(nodes, edges, max_rounds=25)
     assert {r["component"] for r in labels.collect()} == {0}
+
+
+def test_samples_do_not_depend_on_how_files_are_split(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    drawn = []
+    try:
+        for split in ("128m", "256k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+            drawn.append(sorted(map(repr, approx.sample_arrivals_by_state(inputs.read_arrivals(spark, root)).collect())))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert drawn[0] == drawn[1] != []

@@ -59,7 +59,7 @@ def test_stream_merge_equals_batch_upsert(spark, arrivals, tmp_path):
 
 
 def test_keyed_merge_is_idempotent_and_order_free(spark, arrivals, tmp_path):
-    table = streams.current_records_table(spark, str(tmp_path / "t"), buckets=8)
+    table = streams.current_records_table(spark, str(tmp_path / "t"))
     records = arrival_plans.current_record_columns(arrivals)
     later, earlier = records.randomSplit([0.5, 0.5], seed=5)
     table.merge(later)
@@ -106,3 +106,22 @@ def test_first_filing_matches_batch_and_survives_restart(spark, arrivals, tmp_pa
         F.min(filed_date()).alias("first_filed"), F.count_distinct(filed_date()).alias("n_filings")
     )
     assert same_rows(got.collect(), expected.collect())
+
+
+def test_a_stopped_merge_loses_no_row(spark, arrivals, tmp_path):
+    path = tmp_path / "t"
+    table = streams.current_records_table(spark, str(path))
+    records = arrival_plans.current_record_columns(arrivals)
+    first, second = records.randomSplit([0.5, 0.5], seed=5)
+    table.merge(first, 0)
+    table.merge(second, 1)
+    # As a merge leaves its folder when it is stopped half-way: some rows written, no success marker.
+    (path / "merge-1" / "_SUCCESS").unlink()
+    next((path / "merge-1").glob("part-*.parquet")).unlink()
+    assert same_rows(table.read().collect(), arrival_plans.latest_filing_per_record(first).collect())
+    table.merge(second, 1)
+    expected = arrival_plans.latest_filing_per_record(records).collect()
+    assert same_rows(table.read().collect(), expected)
+    table.compact()
+    table.merge(first)
+    assert same_rows(table.read().collect(), expected)
