@@ -11,6 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a worker holds few texts as Python strings at a time."""
+    for batch in batches:
+        yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def score_texts(docs: DataFrame, score: Callable[[list[str]], list], fields: str) -> DataFrame:
     """``doc_id`` and, per row, the values that ``score`` gives for a batch of texts (null: empty).
 
@@ -18,10 +24,9 @@ def score_texts(docs: DataFrame, score: Callable[[list[str]], list], fields: str
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                scored = [pa.array(x) for x in score([t or "" for t in batch.column("text").to_pylist()])]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *scored], names)
+        for batch in small(batches):
+            scored = [pa.array(x) for x in score([t or "" for t in batch.column("text").to_pylist()])]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *scored], names)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", *(f.split()[0] for f in fields.split(","))]
@@ -32,9 +37,8 @@ def filter_texts(docs: DataFrame, keep: Callable[[list[str]], np.ndarray]) -> Da
     """The rows of ``docs``, with all their columns, for whose texts ``keep`` is true."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield batch.filter(pa.array(keep([t or "" for t in batch.column("text").to_pylist()]), pa.bool_()))
+        for batch in small(batches):
+            yield batch.filter(pa.array(keep([t or "" for t in batch.column("text").to_pylist()]), pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import filter_texts, fit_temperature, labelled_sample, score_texts
+from starmart.llm.batches import filter_texts, fit_temperature, labelled_sample, score_texts, small
 
 FEATURES = 2**16
 # Documents of each language that the classifier is fitted on.
@@ -69,7 +69,7 @@ def feature_rarity(docs: DataFrame) -> np.ndarray:
 
     def held_by(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = np.zeros(FEATURES + 1, np.int64), 0
-        for batch in batches:
+        for batch in small(batches):
             for text in batch.column("text").to_pylist():
                 held[:FEATURES] += ngram_counts(text or "") > 0
                 n += 1

@@ -20,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.batches import small
 from starmart.session import materialise
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 # Words whose token ids a task remembers.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 300_000
 # Plain words: Latin letters, then marks other than the apostrophe, which may part a word in other places.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 # How byte-level vocabularies spell bytes: visible ones as themselves, the rest as the characters from 256 on.
@@ -74,7 +75,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str | None = None, size: int =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordIds(path)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-        for batch in batches:
+        for batch in small(batches):
             rows, ids = [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 tokens = b"".join(map(known.__getitem__, (text or "").replace("\n", " ").split(" "))) + end

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from starmart.llm.batches import small
 from starmart.operators.graph import connected_components
 from starmart.session import materialise
 
@@ -48,7 +49,7 @@ def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     """``(doc_id, fingerprint)`` for every row of ``docs``, the 64 bits as a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             bits = np.array([fingerprint(t or b"", size) for t in texts], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "fingerprint"])
