@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -119,11 +120,55 @@ def test_ports_link_to_cities_despite_spelling(spark):
     demo = spark.createDataFrame([(" Saint Louis", "MO"), ("Springfield", "IL"), ("Springfield", "MA")], "City string, StateCode string")
     temps = spark.createDataFrame([("Saint Louis", "United States"), ("Springfield", "United States")], "City string, Country string")
     got = {r["port_code"]: r for r in matching.match_city_names(ports, demo, temps).collect()}
-    assert set(got) == {"P1", "P2", "P3"}
+    assert set(got) == {"P1", "P2", "P3", None}
     assert (got["P1"]["demographics_city"], got["P1"]["demographics_match"]) == ("Saint Louis", "exact")
     assert (got["P1"]["temperature_city"], got["P1"]["temperature_match"]) == ("Saint Louis", "exact")
-    assert (got["P2"]["demographics_city"], got["P2"]["demographics_match"]) == ("Springfield", "phonetic")
+    assert (got["P2"]["demographics_city"], got["P2"]["demographics_match"]) == ("Springfield", "misspelled")
     assert got["P3"]["demographics_city"] is None
+    # Springfield, MA has no port; its temperature name is also that of Springfield, IL.
+    assert (got[None]["demographics_city"], got[None]["state_code"]) == ("Springfield", "MA")
+    assert [got[p]["temperature_shared"] for p in ("P1", "P2", "P3", None)] == [False, True, None, True]
+
+
+def test_misspelled_names_link_whatever_letter_is_wrong(spark):
+    # Made-up misspellings: a changed first letter, a temperature name without one of its letters.
+    ports = spark.createDataFrame([("P1", "KLEVELAND, OH"), ("P2", "DAYTON, OH"), ("P3", "LIMA, OH")], "code string, city string")
+    demo = spark.createDataFrame([("Cleveland", "OH"), ("Dayton", "OH"), ("Layton", "OH"), ("Lime", "OH"), (None, "OH")], "City string, StateCode string")
+    temps = spark.createDataFrame([("Clevland", "United States"), ("Dayton", "United States"), (None, "United States")], "City string, Country string")
+    got = {(r["port_code"], r["demographics_city"]): (r["demographics_match"], r["temperature_city"], r["temperature_match"])
+           for r in matching.match_city_names(ports, demo, temps).collect()}
+    assert got == {
+        ("P1", "Cleveland"): ("misspelled", "Clevland", "misspelled"),
+        ("P2", "Dayton"): ("exact", "Dayton", "exact"),
+        ("P3", None): (None, None, None),  # names under five letters must agree whole
+        (None, "Layton"): (None, None, None),  # Dayton is a place of its own, not a misspelling
+        (None, "Lime"): (None, None, None),
+    }
+
+
+def test_close_names_match_brute_force(spark):
+    rng = random.Random(5)
+    # Made-up names over three letters, so that many lie within the allowed edits.
+    draw = lambda: "".join(rng.choices("ABC", k=rng.randint(3, 12)))
+    places, names = {draw() for _ in range(400)}, {draw() for _ in range(400)}
+
+    def edits(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(row[-1] + 1, last[j] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    expected = {p: (p, "exact") for p in places & names}
+    for p in places - names:
+        near = [(edits(p, n), n) for n in names - places if edits(p, n) <= min(2, len(p) // 5, len(n) // 5)]
+        if near:
+            expected[p] = (min(near)[1], "misspelled")
+    frame = spark.createDataFrame([(n, n) for n in names], "key string, name string")
+    got = matching.closest_names(spark.createDataFrame([(p,) for p in places], "key string"), frame).collect()
+    assert {r["key"]: (r["name"], r["match"]) for r in got} == expected
+    assert sum(match == "misspelled" for _, match in expected.values()) > 50
 
 
 def test_port_forecasts_start_after_the_recorded_period(spark):

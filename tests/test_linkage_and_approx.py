@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.operators.graph import connected_components
+from starmart.operators.checks import check_not_null
+from starmart.operators.graph import component_sizes, connected_components
 from starmart.plans import approx, linkage
 from starmart.sources import inputs
 from tests.compare import duckdb_connection, normalise
@@ -59,6 +62,35 @@ def test_linkage_matches_brute_force(spark, sf0001):
     assert repeat == {t: n for t, n in set(expected.values()) if n >= 2}
 
 
+def test_repeat_travellers_report_ports_and_dates(spark):
+    # Made-up records: 1 and 2 share an admission number, 2 was filed twice, 3 travels alone.
+    rows = [(1.0, 10.0, "PA", 20000.0), (2.0, 10.0, "PB", 20010.0), (2.0, 10.0, "PB", 20010.0), (3.0, 20.0, "PA", 20005.0)]
+    df = spark.createDataFrame(rows, "cicid double, admnum double, i94port string, arrdate double")
+    day = lambda n: dt.date(1960, 1, 1) + dt.timedelta(days=n)
+    assert [tuple(r) for r in linkage.repeat_travellers(df).collect()] == [(1, 2, 2, day(20000), day(20010))]
+
+
+def test_a_hot_component_is_split_over_tasks(spark):
+    # Nine of ten nodes belong to component 1.
+    labels = spark.range(0, 50_000, 1, 8).select(F.col("id").alias("node"), F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1).alias("component"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        sized = component_sizes(labels)
+        assert max(r["size"] for r in sized.collect()) == 45_000
+        assert "skew=true" in sized._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 @pytest.fixture(scope="module")
 def sf01_arrivals(spark, data_dir):
     return inputs.read_arrivals(spark, os.path.join(data_dir, "sf0.01"))
@@ -102,6 +134,23 @@ def test_stay_quantiles_are_data_values_of_the_right_rank(sf01_arrivals, duck):
             assert sum(x < v for x in values) / len(values) <= q + 0.01
 
 
+def test_median_temperature_is_the_middle_reading(spark):
+    # Made-up series: an empty reading does not count, and two cities of a country are taken together.
+    readings = [("A", "X", "1"), ("A", "X", "2"), ("A", "Y", "30"), ("A", "Y", None), ("B", "Z", "-4.5")]
+    rows = [(f"2000-{month:02d}-01", value, "0.1", city, country, "1N", "1E") for month, (country, city, value) in enumerate(readings, 1)]
+    temps = spark.createDataFrame(
+        rows, "dt string, AverageTemperature string, AverageTemperatureUncertainty string, City string, Country string, Latitude string, Longitude string"
+    )
+    got = {r["country"]: (r["n_readings"], r["approx_median"]) for r in approx.approx_median_temperature_per_country(temps).collect()}
+    assert got == {"A": (3, 2.0), "B": (1, -4.5)}
+
+
+def test_null_check_counts_each_column(spark):
+    df = spark.createDataFrame([(1, None), (None, None), (3, "x")], "a int, b string")
+    assert {r["column_name"]: r["null_rows"] for r in check_not_null(df, ["a", "b"]).collect()} == {"a": 1, "b": 2}
+    assert {r["null_rows"] for r in check_not_null(df.limit(0), ["a", "b"]).collect()} == {0}
+
+
 def test_top_ports_threshold(sf01_arrivals, duck):
     total = duck.execute("SELECT count(*) FROM arrivals").fetchall()[0][0]
     counts = dict(duck.execute("SELECT i94port, count(*) FROM arrivals GROUP BY 1").fetchall())
