@@ -1,39 +1 @@
 """Column expressions: lenient conversions and label-entry parsing."""
-
-from starmart.functions.conversions import (
-    is_present,
-    mmddyyyy_to_date,
-    number_to_float,
-    number_to_int,
-    number_to_long,
-    sas_days_to_date,
-    text_to_date,
-    text_to_double,
-    text_to_float,
-    text_to_int,
-    digits_to_long,
-    trim_space,
-    yyyymmdd_to_date,
-)
-from starmart.functions.labels import entry_code, entry_label, is_entry, split_key_value, strip_quotes
-
-__all__ = [
-    "digits_to_long",
-    "entry_code",
-    "entry_label",
-    "is_entry",
-    "is_present",
-    "mmddyyyy_to_date",
-    "number_to_float",
-    "number_to_int",
-    "number_to_long",
-    "sas_days_to_date",
-    "split_key_value",
-    "strip_quotes",
-    "text_to_date",
-    "text_to_double",
-    "text_to_float",
-    "text_to_int",
-    "trim_space",
-    "yyyymmdd_to_date",
-]
