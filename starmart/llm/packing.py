@@ -25,6 +25,8 @@ from starmart.session import materialise
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
+# What a run of equal placements says besides its length.
+RUN_FIELDS = ("rank", "n", "first", "each", "offset")
 # Words whose token ids a task remembers.
 REMEMBERED_WORDS = 300_000
 # Plain words: Latin letters, then marks other than the apostrophe, which may part a word in other places.
@@ -160,7 +162,9 @@ def plan_best_fit(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[t
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` (any rows with a ``length`` from 1 to ``size``) with their ``sequence_id`` and ``offset``.
 
-    The pieces are written out once, so that their ranks hold still.
+    The pieces are written out once, so that their ranks hold still. Pieces
+    straight from :func:`token_pieces` are best written out before, or each
+    task holds two Python workers at a time, one to cut and one to rank.
     """
 
     def rank_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,9 +187,11 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     counts = {r["length"]: r["n"] for r in ranked.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     runs: dict[int, list] = {}
     for length, *run in plan_best_fit(counts, size):
-        runs.setdefault(length, []).append(tuple(run))
+        runs.setdefault(length, []).append(dict(zip(RUN_FIELDS, run, strict=True)))
+    run_type = pa.struct([(name, pa.int64()) for name in RUN_FIELDS])
+    # An Arrow table reaches Spark without Python workers; a list of rows would start some.
     plan = pieces.sparkSession.createDataFrame(
-        list(runs.items()), "length long, _runs array<struct<rank: long, n: long, first: long, each: long, offset: long>>"
+        pa.table({"length": pa.array(runs, pa.int64()), "_runs": pa.array(runs.values(), pa.list_(run_type))})
     )
     placed = ranked.join(before, ["_task", "length"]).join(F.broadcast(plan), "length").withColumn("_rank", F.col("_before") + F.col("_place"))
     run = F.filter("_runs", lambda r: (r["rank"] <= F.col("_rank")) & (F.col("_rank") < r["rank"] + r["n"]))[0]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import decontaminate, language, licenses, lm, packing, quality, rules, simhash, toxicity
 from starmart.llm.text import id_remainder
+from starmart.session import materialise
 from starmart.sources.inputs import table_path
 
 
@@ -99,4 +100,4 @@ def packed_documents(spark: SparkSession, data_root: str) -> DataFrame:
 def place_documents(docs: DataFrame) -> DataFrame:
     """The packing of ``docs``: only places and checksums of the pieces are kept, not their token ids."""
     pieces = packing.token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(pieces)
+    return packing.pack(materialise(pieces, "token_pieces"))

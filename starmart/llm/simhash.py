@@ -107,8 +107,8 @@ def _shards(distinct: DataFrame, radius: int) -> DataFrame:
         masks = [r["mask"] for r in large.select("mask").distinct().collect()]  # at most 4, 16, 64 ... of them
         if not masks:
             break
-        finer = [(m, _submasks(m % 2**64, parts)) for m in masks]
-        deal = distinct.sparkSession.createDataFrame(finer, "mask long, finer array<long>")
+        finer = [_submasks(m % 2**64, parts) for m in masks]
+        deal = distinct.sparkSession.createDataFrame(pa.table({"mask": pa.array(masks, pa.int64()), "finer": pa.array(finer, pa.list_(pa.int64()))}))
         dealt = dealt.join(large, ["mask", "bits"]).join(F.broadcast(deal), "mask").select("fingerprint", F.explode("finer").alias("mask")).distinct()
     out = done[0]
     for more in done[1:]:
