@@ -10,6 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Numbers of an array that travel together.
+BLOCK = 16384
+
 
 def small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that a worker holds few texts as Python strings at a time."""
@@ -43,6 +46,30 @@ def filter_texts(docs: DataFrame, keep: Callable[[list[str]], np.ndarray]) -> Da
     return docs.mapInArrow(run, docs.schema)
 
 
+def sum_arrays(df: DataFrame, arrays: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], size: int) -> np.ndarray:
+    """The sum of the arrays of ``size`` numbers that ``arrays`` makes of the tasks' shares of ``df``.
+
+    Arrays travel and are summed in blocks; blocks of zeros stay where they are.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for array in arrays(batches):
+            for at in range(0, size, BLOCK):
+                if (block := array[at : at + BLOCK]).any():
+                    yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([block.astype("<f4").tobytes()])], ["at", "block"])
+
+    def add(blocks: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(b.as_py(), "<f4").astype(np.float64) for b in blocks.column("block"))
+        return pa.table({"at": blocks.column("at")[:1], "block": pa.array([total.tobytes()])})
+
+    sums = np.zeros(size)
+    found = df.mapInArrow(cut, "at long, block binary").groupBy("at").applyInArrow(add, "at long, block binary").toArrow()
+    for at, block in zip(found.column("at").to_pylist(), found.column("block"), strict=True):
+        total = np.frombuffer(block.as_py(), np.float64)
+        sums[at : at + len(total)] = total
+    return sums
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[list[str], np.ndarray, dict]:
     """Texts and labels of about ``per_class`` documents of each label, and the count of each label.
 

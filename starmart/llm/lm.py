@@ -1,14 +1,17 @@
 """Language-model scores: a log-bilinear neural model over a unigram base.
 
-Tokens are counted over all training texts. The few hundred most frequent
-ones are the words of a neural model; all others are one word to it, told
-apart by their counts. The model predicts a word from the two before it: the
-product of their vectors with the word's own vector. It is fitted by
-noise-contrastive estimation. Every task fits a copy to its own share of the
-corpus, and the copies are averaged, weighted by the words they have seen, so
-all training text takes part and only parameters travel. Matrix products then
-give the exact normaliser of each pair of preceding words, so the
-probabilities of all words add up to one.
+Tokens are counted over all training texts. Every frequent one is a word of
+the neural model; rare ones share words by their hash and are told apart by
+their counts, and the number of such shared words grows with the number of
+rare tokens. The model predicts a word from the two before it: first its
+class, then the word among those of the class. There are about as many
+classes as words in a class, so the exact normalisers of both cost the square
+root of the vocabulary, and the probabilities of all words add up to one.
+
+The model is fitted by noise-contrastive estimation. Every task fits a copy to
+its own share of the corpus, and the copies are averaged, each vector weighted
+by how often the task has seen its word, so all training text takes part and
+only parameters travel.
 
 Counts of frequent tokens, a bounded number, are sent to every task. Rare
 tokens meet their counts in a join; none of them is frequent enough to be a
@@ -18,8 +21,9 @@ hot key.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from itertools import repeat
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +31,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from starmart.llm.batches import small, sum_arrays
 from starmart.session import materialise
 
-# Tokens whose counts every task holds, and how many of them the neural model knows by name.
+# Tokens whose counts every task holds, and how often one must stand in the training texts to have vectors of its own.
 FREQUENT_TOKENS = 200_000
-MODEL_WORDS = 512
+LEAST_COUNT = 3
 DIMENSIONS = 24
 NOISE = 64
 BATCH = 4096
+# Words scored at a time.
+SCORED = 65536
 ROUNDS = 2
+# Small shares of a corpus are read again until a round has so many steps.
+LEAST_STEPS = 100
 _REMEMBERED = 400_000
 END = b""
 
@@ -110,10 +119,37 @@ def frequent_tokens(counts: DataFrame, most: int = FREQUENT_TOKENS) -> tuple[np.
     return keys[order], n[order]
 
 
-def encode(docs: DataFrame, keys: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """Each text as the model's words (unsigned 16-bit numbers), what its frequent tokens add to the scores, and its rare tokens."""
+@dataclass(frozen=True)
+class Vocabulary:
+    """The neural model's words: frequent tokens, most frequent first, then words that rare tokens share by their hash."""
+
+    keys: np.ndarray  # of the tokens that are a word each
+    shares: np.ndarray
+    shared_logs: np.ndarray  # log10 of the counts that the tokens of each shared word divide among them
+
+    def words(self, keys: np.ndarray) -> np.ndarray:
+        """The shared words of rare tokens."""
+        return len(self.keys) + keys % len(self.shared_logs)
+
+
+def build_vocabulary(counts: DataFrame, distinct: int, keys: np.ndarray, frequent: np.ndarray) -> Vocabulary:
+    """``keys`` and ``frequent`` are the most frequent tokens of ``counts``, which has ``distinct`` rows."""
+    named = int((frequent >= LEAST_COUNT).sum())
+    shared = isqrt(distinct - named) + 1
+    # One row per shared word.
+    sums = counts.groupBy(F.pmod("key", F.lit(shared)).alias("at")).agg(F.sum(F.col("n") + 1).alias("n")).toArrow()
+    held = np.ones(shared)  # a token never seen has a place in each
+    held[sums.column("at").to_numpy()] += sums.column("n").to_numpy()
+    held -= np.bincount(keys[:named] % shared, frequent[:named] + 1.0, shared)
+    mass = np.append(frequent[:named] + 1.0, held)
+    return Vocabulary(keys[:named], mass / mass.sum(), np.log10(held))
+
+
+def encode(docs: DataFrame, keys: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) -> DataFrame:
+    """Each text as the model's words (unsigned 32-bit numbers), what its frequent tokens add to the scores, and its rare tokens."""
     logs = np.append(np.log10(counts + 1.0), 0.0)
-    named = min(MODEL_WORDS - 1, len(keys))
+    named = len(vocabulary.keys)
+    word_at = np.concatenate([np.arange(named), vocabulary.words(keys[named:]), [0]]).astype("<u4")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = Frequent(keys)
@@ -123,10 +159,10 @@ def encode(docs: DataFrame, keys: np.ndarray, counts: np.ndarray) -> DataFrame:
                 words = tokens(text)
                 at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
                 rare = np.flatnonzero(at == len(keys))
-                values = (
-                    len(words), np.minimum(at, named).astype("<u2").tobytes(), logs[at[at < named]].sum(), logs[at[at >= named]].sum(),
-                    len(words) - len(rare), [_key(words[i]) for i in rare],
-                )
+                rare_keys = np.fromiter((_key(words[i]) for i in rare), np.int64, len(rare))
+                own = word_at[at]
+                own[rare] = vocabulary.words(rare_keys)
+                values = (len(words), own.tobytes(), logs[at[at < named]].sum(), logs[at[at >= named]].sum(), len(words) - len(rare), rare_keys)
                 for column, value in zip(columns, values, strict=True):
                     column.append(value)
             types = (pa.int64(), pa.binary(), pa.float64(), pa.float64(), pa.int64(), pa.list_(pa.int64()))
@@ -140,111 +176,163 @@ def encode(docs: DataFrame, keys: np.ndarray, counts: np.ndarray) -> DataFrame:
 
 
 class LogBilinear:
-    """Vectors of words as context and as prediction, one matrix for each of the two context places, and a bias."""
+    """Vectors of words as context and as prediction, those of classes, and one matrix for each of the two context places.
+
+    Predicted vectors end in a bias. The most frequent words are a class each;
+    the others are dealt to classes of one size in order of frequency.
+    """
 
     def __init__(self, shares: np.ndarray, flat: np.ndarray | None = None) -> None:
-        self.shares = np.maximum(shares, 1e-9)
         n, d = len(shares), DIMENSIONS
-        self.shapes = [(n, d), (d, d), (d, d), (n, d), (n,)]
+        alone = isqrt(n)
+        self.starts = np.unique(np.concatenate([np.arange(alone), np.linspace(alone, n, alone + 1).astype(np.int64)]))
+        self.class_of = np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
+        self.reach = np.cumsum(shares)
+        logs = [np.log(s).astype(np.float32) for s in (shares, np.add.reduceat(shares, self.starts[:-1]))]
+        self.odds = [x + np.float32(np.log(NOISE)) for x in logs]
+        self.shapes = [(n, d), (n, d + 1), (d, d), (d, d), (len(logs[1]), d + 1)]
         if flat is None:
             random = np.random.default_rng(3)
-            start = [random.normal(0, 0.1, s) for s in self.shapes[:4]] + [np.log(self.shares)]
+            start = [random.normal(0, 0.1, s) for s in self.shapes]
+            start[1][:, -1], start[4][:, -1] = logs
             flat = np.concatenate([p.ravel() for p in start])
+        self.parts = self._split(np.array(flat, np.float32))
+
+    def _split(self, flat: np.ndarray) -> list[np.ndarray]:
         cuts = np.cumsum([int(np.prod(s)) for s in self.shapes])[:-1]
-        self.parts = [p.reshape(s).astype(np.float32) for p, s in zip(np.split(np.asarray(flat), cuts), self.shapes, strict=True)]
-        self.squares = [np.full(s, 1e-6, np.float32) for s in self.shapes]
+        return [p.reshape(s) for p, s in zip(np.split(flat, cuts), self.shapes, strict=True)]
 
     def flat(self) -> np.ndarray:
         return np.concatenate([p.ravel() for p in self.parts])
 
-    def step(self, before: np.ndarray, last: np.ndarray, word: np.ndarray, random: np.random.Generator, rate: float = 0.05) -> None:
-        """One step of noise-contrastive estimation: tell each word from words drawn by frequency alone."""
-        context, near, far, target, bias = self.parts
-        hidden = context[last] @ near + context[before] @ far
-        noise = random.choice(len(self.shares), NOISE, p=self.shares / self.shares.sum())
-        odds = np.log(NOISE * self.shares).astype(np.float32)
-        sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-        real = (sigmoid((hidden * target[word]).sum(1) + bias[word] - odds[word]) - 1) / len(word)
-        false = sigmoid(hidden @ target[noise].T + bias[noise] - odds[noise]) / len(word)
-        back = real[:, None] * target[word] + false @ target[noise]
-        grads = [np.zeros_like(p) for p in self.parts]
-        _add_rows(grads[0], last, back @ near.T)
-        _add_rows(grads[0], before, back @ far.T)
-        grads[1], grads[2] = context[last].T @ back, context[before].T @ back
-        _add_rows(grads[3], word, real[:, None] * hidden)
-        np.add.at(grads[3], noise, false.T @ hidden)
-        grads[4] = np.bincount(word, real, len(bias)) + np.bincount(noise, false.sum(0), len(bias))
-        for p, s, g in zip(self.parts, self.squares, grads, strict=True):
-            s += g * g
-            p -= (rate * g / np.sqrt(s)).astype(np.float32)
-
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Natural-log scores of each word after each last word and after each word before it, and the normaliser of each such pair."""
-        context, near, far, target, bias = self.parts
-        after_last, after_before = context @ near @ target.T + bias, context @ far @ target.T
-        normaliser = np.empty((len(bias), len(bias)), np.float32)
-        for before, scores in enumerate(after_before):
-            z = after_last + scores
-            top = z.max(1)
-            normaliser[before] = np.log(np.exp(z - top[:, None]).sum(1)) + top
-        return after_last, after_before, normaliser
-
-
-def _add_rows(to: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    def weights(self, seen: np.ndarray) -> np.ndarray:
+        """What each parameter of a copy counts for in the average, after it has seen each word so many times."""
+        weights = [np.full(s, seen.sum(), np.float32) for s in self.shapes]
+        weights[0][:] = weights[1][:, :-1] = seen[:, None]
+        return np.concatenate([w.ravel() for w in weights])
+
+    def learner(self, random: np.random.Generator, rate: float = 0.05) -> Callable[[np.ndarray, np.ndarray, np.ndarray], None]:
+        """Steps of noise-contrastive estimation: tell each word, and its class, from words drawn by frequency alone."""
+        context, target, near, far, head = self.parts
+        squares = [np.full(s, 1e-6, np.float32) for s in self.shapes]
+
+        def descend(part: int, at: np.ndarray | slice, g: np.ndarray) -> None:
+            s = squares[part][at] + g * g
+            squares[part][at] = s
+            g /= np.sqrt(s, out=s)
+            g *= np.float32(rate)
+            self.parts[part][at] -= g
+
+        def step(before: np.ndarray, last: np.ndarray, word: np.ndarray) -> None:
+            a, b = context[last], context[before]
+            hidden = np.ones((len(word), DIMENSIONS + 1), np.float32)
+            hidden[:, :-1] = a @ near + b @ far
+            noise = np.minimum(np.searchsorted(self.reach, random.random(NOISE) * self.reach[-1], side="right"), len(self.reach) - 1)
+            back, found = np.zeros_like(a), []
+            for part, vectors, odds, own, drawn in (
+                (1, target, self.odds[0], word, noise), (4, head, self.odds[1], self.class_of[word], self.class_of[noise]),
+            ):
+                to, away = vectors[own], vectors[drawn]
+                real = (_sigmoid(np.einsum("ij,ij->i", hidden, to) - odds[own]) - 1) / len(word)
+                false = _sigmoid(hidden @ away.T - odds[drawn]) / len(word)
+                back += real[:, None] * to[:, :-1] + false @ away[:, :-1]
+                found.append((part, *_sum_rows(np.concatenate([own, drawn]), np.concatenate([real[:, None] * hidden, false.T @ hidden]))))
+            found.append((0, *_sum_rows(np.concatenate([last, before]), np.concatenate([back @ near.T, back @ far.T]))))
+            for part, at, g in (*found, (2, slice(None), a.T @ back), (3, slice(None), b.T @ back)):
+                descend(part, at, g)
+
+        return step
+
+    def scorer(self) -> Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+        """Natural-log probabilities of words after the two before them."""
+        context, target, near, far, head = self.parts
+        after_last, after_before = context @ near, context @ far
+
+        def score(before: np.ndarray, last: np.ndarray, word: np.ndarray) -> np.ndarray:
+            hidden = np.ones((len(word), DIMENSIONS + 1), np.float32)
+            hidden[:, :-1] = after_last[last] + after_before[before]
+            own = self.class_of[word]
+            found = _log_share(hidden, head, own)
+            order = np.argsort(own, kind="stable")
+            for at in np.split(order, np.flatnonzero(np.diff(own[order])) + 1):
+                first, end = self.starts[own[at[0]]], self.starts[own[at[0]] + 1]
+                if end - first > 1:
+                    found[at] += _log_share(hidden[at], target[first:end], word[at] - first)
+            return found
+
+        return score
+
+
+def _sigmoid(z: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+
+
+def _log_share(hidden: np.ndarray, vectors: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The log probability of each row's own choice among ``vectors``."""
+    found, ones = np.empty(len(own), np.float32), np.ones(len(vectors), np.float32)
+    # No score is above the product of the lengths; most models' are too small to overflow.
+    large = np.sqrt((hidden**2).sum(1).max() * (vectors**2).sum(1).max()) > 80
+    for k in range(0, len(own), 256):  # small enough for the processor's cache
+        z = hidden[k : k + 256] @ vectors.T
+        if large:
+            z -= z.max(1, keepdims=True)
+        chosen = z[np.arange(len(z)), own[k : k + 256]]
+        found[k : k + 256] = chosen - np.log(np.exp(z, out=z) @ ones)
+    return found
+
+
+def _sum_rows(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places of ``at`` and the sum of the rows of each."""
     order = np.argsort(at, kind="stable")
     first = np.flatnonzero(np.diff(at[order], prepend=-1))
-    to[at[order][first]] += np.add.reduceat(rows[order], first)
-
+    return at[order][first], np.add.reduceat(rows[order], first)
 
-def _in_context(words: bytes, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word of a text with the two before it; texts begin after an end."""
-    own = np.frombuffer(words, "<u2").astype(np.int64)
-    led = np.concatenate([[end, end], own])
-    return led[:-2], led[1:-1], own
 
-
-def _triples(texts: list[bytes], end: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct triples of neighbouring words in ``texts``, each as one number, and how often they stand there."""
-    before, last, word = map(np.concatenate, zip(*(_in_context(w, end) for w in texts), strict=True))
-    return np.unique((before * n + last) * n + word, return_counts=True)
+def _in_context(texts: list[bytes], end: int) -> np.ndarray:
+    """Three rows: the word two before, the word before, and each word of the texts; texts begin after an end."""
+    found = []
+    for words in texts:
+        own = np.concatenate([[end, end], np.frombuffer(words, "<u4")]).astype(np.int64)
+        found.append(np.stack([own[:-2], own[1:-1], own[2:]]))
+    return np.concatenate(found, 1)
 
 
 def train(encoded: DataFrame, shares: np.ndarray, end: int, rounds: int = ROUNDS) -> LogBilinear:
     """Fit copies of the model to the shares of ``encoded`` that tasks hold, and average them, ``rounds`` times.
 
-    A task first counts the word triples of all its texts; the steps then draw
-    from them by their counts, so long runs of the same words cost no more
-    than short ones.
+    Every round visits every word of the texts.
     """
-    model, n = LogBilinear(shares), len(shares)
-
-    def fit(start: np.ndarray, seed: int):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = []
-            for batch in batches:
-                texts = batch.column("words").to_pylist()
-                found += [_triples(texts[k : k + 1000], end, n) for k in range(0, len(texts), 1000)]
-            if not found:
-                return
-            triples, own_place = np.unique(np.concatenate([t for t, _ in found]), return_inverse=True)
-            reach = np.cumsum(np.bincount(own_place, np.concatenate([times for _, times in found])))
-            own, random = LogBilinear(shares, start), np.random.default_rng(seed)
-            for _ in range(max(len(triples) // BATCH, 100)):
-                t = triples[np.searchsorted(reach, random.random(BATCH) * reach[-1], side="right")]
-                own.step(t // n // n, t // n % n, t % n, random)
-            yield pa.RecordBatch.from_arrays([pa.array([float(reach[-1])]), pa.array([own.flat()])], ["seen", "parameters"])
+    model = LogBilinear(shares)
+
+    def fit(start: np.ndarray, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            own, random, seen = LogBilinear(shares, start), np.random.default_rng(seed), np.zeros(len(shares))
+            step, steps, again = own.learner(random), 0, []
+
+            def visit(triples: np.ndarray) -> int:
+                triples = triples[:, random.permutation(triples.shape[1])]
+                for k in range(0, triples.shape[1], BATCH):
+                    step(*triples[:, k : k + BATCH])
+                return -(-triples.shape[1] // BATCH)
+
+            for batch in small(batches):
+                triples = _in_context(batch.column("words").to_pylist(), end)
+                seen += np.bincount(triples[2], minlength=len(seen))
+                steps += visit(triples)
+                again = [*again, triples] if steps < LEAST_STEPS else []
+            while again and steps < LEAST_STEPS:
+                steps += sum(map(visit, again))
+            if steps:
+                weights = own.weights(seen)
+                yield np.concatenate([weights * (own.flat() - start), seen])
 
         return run
 
     for r in range(rounds):
-        fitted = encoded.select("words").mapInArrow(fit(model.flat(), r), "seen double, parameters array<float>")
-        mean = fitted.select("seen", F.posexplode("parameters").alias("at", "value")).groupBy("at").agg((F.sum(F.col("seen") * F.col("value")) / F.sum("seen")).alias("value"))
-        found = mean.toArrow()  # one row per parameter
-        if not found.num_rows:
-            break
-        flat = np.empty(found.num_rows)
-        flat[found.column("at").to_numpy()] = found.column("value").to_numpy()
-        model = LogBilinear(shares, flat)
+        start = model.flat()
+        sums = sum_arrays(encoded.select("words"), fit(start, r), len(start) + len(shares))
+        weights = model.weights(sums[len(start) :])
+        model = LogBilinear(shares, start + sums[: len(start)] / np.maximum(weights, 1))
     return model
 
 
@@ -261,25 +349,27 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     counts = materialise(count_tokens(marked.where(~F.col("held_out"))), "token_counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     keys, frequent = frequent_tokens(counts)
-    encoded = materialise(encode(marked, keys, frequent), "encoded")
+    vocabulary = build_vocabulary(counts, distinct, keys, frequent)
+    encoded = materialise(encode(marked, keys, frequent, vocabulary), "encoded")
 
-    named = min(MODEL_WORDS - 1, len(keys))
-    others, other_types = total - int(frequent[:named].sum()), distinct - named
-    shares = np.append(frequent[:named], others) / max(total, 1)
-    end = int(np.flatnonzero(keys[:named] == _key(END))[0]) if _key(END) in keys[:named] else named
-    after_last, after_before, normaliser = train(encoded.where(~F.col("held_out")), shares, end).tables()
+    named, shared_logs = len(vocabulary.keys), vocabulary.shared_logs
+    ends = np.flatnonzero(vocabulary.keys == _key(END))
+    end = int(ends[0]) if len(ends) else int(vocabulary.words(np.array([_key(END)]))[0])
+    model = train(encoded.where(~F.col("held_out")), vocabulary.shares, end)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums, unnamed = [], []
-            for words in batch.column("words").to_pylist():
-                before, last, word = _in_context(words, end)
-                sums.append(float((after_last[last, word] + after_before[before, word] - normaliser[before, last]).sum(dtype=np.float64)))
-                unnamed.append(int((word == named).sum()))
+        score = model.scorer()
+        for batch in small(batches):
+            triples = _in_context(batch.column("words").to_pylist(), end)
+            logs = np.concatenate([score(*triples[:, k : k + SCORED]) for k in range(0, triples.shape[1], SCORED)]) / np.log(10)
+            shared = triples[2] >= named
+            logs[shared] -= shared_logs[triples[2][shared] - named]
+            # Every text has its end at least.
+            first = np.cumsum([0, *batch.column("n_tokens").to_pylist()[:-1]])
             kept = batch.select(["row", "doc_id", "held_out", "n_tokens", "named_log", "other_log", "n_frequent"])
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(sums, pa.float64()), pa.array(unnamed, pa.int64())], [*kept.schema.names, "model_log", "n_unnamed"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(np.add.reduceat(logs.astype(np.float64), first))], [*kept.schema.names, "model_log"])
 
-    scored = encoded.drop("rare").mapInArrow(run, encoded.drop("rare", "words").schema.simpleString()[7:-1].replace(":", " ") + ", model_log double, n_unnamed long")
+    scored = encoded.drop("rare").mapInArrow(run, encoded.drop("rare", "words").schema.simpleString()[7:-1].replace(":", " ") + ", model_log double")
     rare = encoded.select("row", F.explode("rare").alias("key")).join(counts, "key", "left").groupBy("row").agg(
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("rare_log"), F.count("n").alias("n_rare_known")
     )
@@ -291,8 +381,5 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         (F.col("n_frequent") + F.coalesce("n_rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("named_log") + F.col("other_log") + rare_log - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        (
-            F.col("model_log") / float(np.log(10)) + F.col("other_log") + rare_log
-            - F.col("n_unnamed") * float(np.log10(others + other_types + 1))
-        ).alias("score"),
+        (F.col("model_log") + F.col("other_log") + rare_log).alias("score"),
     )

@@ -78,11 +78,20 @@ def test_token_scores(spark, corpus):
 def test_model_probabilities_add_up_to_one():
     import numpy as np
 
-    after_last, after_before, normaliser = lm.LogBilinear(np.full(20, 0.05)).tables()
-    total = np.exp(after_last[3] + after_before[5] - normaliser[5, 3]).sum()
+    score = lm.LogBilinear(np.full(20, 0.05)).scorer()
+    total = np.exp(score(np.full(20, 5), np.full(20, 3), np.arange(20))).sum()
     assert math.isclose(total, 1, rel_tol=1e-4)
 
 
+def test_less_frequent_words_are_told_apart(spark):
+    # Made-up texts of 2,000 equally frequent words, in which each is followed by one of its own.
+    rows = [(i, " ".join(f"a{(i * 37 + k * 11) % 1000} b{(i * 37 + k * 11) % 1000}" for k in range(100))) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    held_out = lm.score_documents(docs, F.col("doc_id") % 10 == 0).where("held_out")
+    gain = held_out.select(F.avg((F.col("score") - F.col("base_score")) / F.col("n_tokens"))).first()[0]
+    assert gain > 0.5
+
+
 def test_empty_tables(spark):
     nothing = documents(spark).limit(0)
     assert language.identify_languages(nothing, language.train_language_model(nothing)).count() == 0
