@@ -1,73 +1,93 @@
 """Quality classifier: random-indexing word vectors, pooled per document, into a small neural network.
 
-Every word has a fixed sparse random index vector; its context vector is the
-sum of the index vectors of the words around it. Both come from the bounded
-sample of labelled documents that the network is fitted on. A document is
-the mean of its words' vectors, with its length and its share of unknown
-words; a two-layer network turns that into a probability.
+Every word has a place in a table by its hash, and every place a fixed sparse
+random index vector. The context vector of a place is the sum of the index
+vectors of the words around it, over all documents; it is summed where the
+texts are, and only the table travels. A document is the mean of its words'
+vectors, with its length and the mean rarity of its words; a two-layer
+network, fitted on a bounded sample of labelled documents, turns that into a
+probability.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starmart.llm.batches import filter_texts, fit_temperature, labelled_sample, score_texts
+from starmart.llm.batches import filter_texts, fit_temperature, labelled_sample, score_texts, small, sum_arrays
 
 DIMENSIONS = 64
 HIDDEN = 32
 NONZERO = 6
-# Labelled documents of each class that vectors and network are fitted on.
+# Places of the table of word vectors. Rare words may share one.
+PLACES = 2**17
+# Words on each side that count as around a word.
+REACH = 2
+# Labelled documents of each class that the network is fitted on.
 SAMPLE_PER_CLASS = 3000
 MIN_PROBABILITY = 0.3
 # Words, and runs of other marks.
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
-def index_vector(word: str) -> np.ndarray:
-    """The word's own random vector: a few places of plus and minus one."""
-    random = np.random.default_rng(crc32(word.encode("utf-8", "surrogatepass")))
-    vector = np.zeros(DIMENSIONS, np.float32)
-    vector[random.choice(DIMENSIONS, NONZERO, replace=False)] = random.choice([-1, 1], NONZERO)
-    return vector
+@lru_cache(maxsize=2**17)
+def place(word: str) -> int:
+    return crc32(word.encode("utf-8", "surrogatepass")) % PLACES
+
+
+def places(text: str) -> np.ndarray:
+    return np.fromiter(map(place, _TOKEN.findall(text)), np.int32)
+
+
+def index_vectors() -> np.ndarray:
+    """The random vector of each place, a few plus and minus ones, and a last one of zeros."""
+    random = np.random.default_rng(5)
+    vectors = np.zeros((PLACES + 1, DIMENSIONS), np.int8)
+    at = random.random((PLACES, DIMENSIONS), np.float32).argpartition(NONZERO, axis=1)[:, :NONZERO]
+    np.put_along_axis(vectors[:PLACES], at, random.choice(np.array([-1, 1], np.int8), at.shape), axis=1)
+    return vectors
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    places: dict[str, int]
-    vectors: np.ndarray  # row 0: unknown words
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.fromiter(map(self.places.get, _TOKEN.findall(text), repeat(0)), np.int32)
+    vectors: np.ndarray
+    rarity: np.ndarray  # minus the log of each place's share of all words
 
     def pool(self, text: str) -> np.ndarray:
-        ids = self.ids(text)
-        mean = self.vectors[ids].mean(0) if len(ids) else np.zeros(DIMENSIONS, np.float32)
-        return np.concatenate([mean, [np.log1p(len(ids)) / 5, (ids == 0).mean() if len(ids) else 1.0]])
-
-
-def learn_word_vectors(texts: list[str], min_count: int = 3, reach: int = 2) -> WordVectors:
-    counts = Counter(t for text in texts for t in _TOKEN.findall(text))
-    places = {w: i for i, w in enumerate(sorted(w for w, n in counts.items() if n >= min_count), 1)}
-    own = np.vstack([np.zeros(DIMENSIONS, np.float32), *map(index_vector, places)])
-    context = np.zeros_like(own)
-    words = WordVectors(places, own)
-    for text in texts:
-        ids = words.ids(text)
-        if len(ids) > 1:
-            padded = np.pad(own[ids], ((reach, reach), (0, 0)))
-            around = sum(padded[k : k + len(ids)] for k in range(2 * reach + 1) if k != reach)
-            order = np.argsort(ids, kind="stable")
-            first = np.flatnonzero(np.diff(ids[order], prepend=-1))
-            context[ids[order][first]] += np.add.reduceat(around[order], first)
-    length = lambda v: np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-9)
-    return WordVectors(places, (own / length(own) + context / length(context)).astype(np.float32))
+        at = places(text)
+        if not len(at):
+            return np.zeros(DIMENSIONS + 2, np.float32)
+        return np.concatenate([self.vectors[at].mean(0), [np.log1p(len(at)) / 5, self.rarity[at].mean() / 5]])
+
+
+def learn_word_vectors(docs: DataFrame) -> WordVectors:
+    """Vectors and rarity of the words of all ``docs``."""
+
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        own, gap = index_vectors(), np.full(REACH, PLACES, np.int32)
+        context, counts = np.zeros((PLACES + 1, DIMENSIONS), np.int64), np.zeros(PLACES + 1, np.int64)
+        for batch in small(batches, 100):
+            at = np.concatenate([gap, *(x for t in batch.column("text").to_pylist() for x in (places(t or ""), gap))])
+            index, word = own[at], at[REACH:-REACH]
+            around = sum(index[k : k + len(word)] for k in range(2 * REACH + 1) if k != REACH)
+            order = np.argsort(word, kind="stable")
+            first = np.flatnonzero(np.diff(word[order], prepend=-1))
+            context[word[order][first]] += np.add.reduceat(around[order], first, dtype=np.int32)
+            counts += np.bincount(word, minlength=PLACES + 1)
+        yield np.concatenate([context[:PLACES].ravel(), counts[:PLACES]])
+
+    sums = sum_arrays(docs.select("text"), contexts, PLACES * (DIMENSIONS + 1))
+    context, counts = sums[: PLACES * DIMENSIONS].reshape(PLACES, DIMENSIONS), sums[PLACES * DIMENSIONS :]
+    unit = lambda v: (v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+    rarity = np.log((counts.sum() + PLACES) / (counts + 1))
+    return WordVectors(unit(index_vectors()[:PLACES].astype(np.float32)) + unit(context), rarity.astype(np.float32))
 
 
 @dataclass(frozen=True)
@@ -114,7 +134,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = SAM
     texts, y, counts = labelled_sample(docs, labels, per_class)
     if len(set(y)) < 2:
         return None
-    words = learn_word_vectors(texts)
+    words = learn_word_vectors(docs)
     x, cut = np.array([words.pool(t) for t in texts]), len(y) * 4 // 5
     layers = fit_network(x[:cut], y[:cut])
     z = network(x[cut:], layers)[1]

@@ -57,6 +57,20 @@ def test_quality_of_held_out_documents(spark):
     assert quality.keep_good(documents(spark), None).count() == ODD_ROWS
 
 
+def test_quality_of_words_that_no_labelled_document_holds(spark):
+    # Made-up documents: words ga and gb stand together, as do ba and bb, but the labelled ones hold only ga and ba.
+    def text(kinds, i):
+        return " ".join(f"{kinds[k % len(kinds)]}{(i * 7 + k * k) % 20}" for k in range(60))
+
+    labelled = [(i, text(["ga"] if i % 2 else ["ba"], i), i % 2) for i in range(300)]
+    others = [(i, text(["ga", "gb", "gb"] if i % 2 else ["ba", "bb", "bb"], i), None) for i in range(300, 900)]
+    unseen = [(i, text(["gb"] if i % 2 else ["bb"], i), None) for i in range(900, 940)]
+    docs = spark.createDataFrame(labelled + others + unseen, "doc_id long, text string, label int")
+    model = quality.train_quality_model(docs, docs.select("doc_id", "label"))
+    scores = {r["doc_id"]: r["score"] for r in quality.score_quality(docs.where("doc_id >= 900"), model).collect()}
+    assert all((score >= 0.5) == bool(i % 2) for i, score in scores.items())
+
+
 def test_token_scores(spark, corpus):
     docs = corpus.select("doc_id", "text").unionByName(documents(spark).select("doc_id", "text"))
     rows = lm.score_documents(docs, id_remainder(F.col("doc_id"), 7) == 2).collect()
