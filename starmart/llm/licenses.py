@@ -13,7 +13,9 @@ rare words (prefix filter), it holds enough of the notices' vocabulary
 from __future__ import annotations
 
 import math
+import re
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +48,9 @@ BLANK_LINE = r"\n[\x20\x09-\x0D]*\n"
 
 
 def _notice_words(notice: str) -> list[str]:
-    return sorted({"".join(c if c.isalnum() else " " for c in w) for w in notice.lower().replace("/", " ").replace(".", " ").split()} - {""})
+    """The words of a notice, parted like those of the texts."""
+    lower = notice.translate(str.maketrans(ascii_uppercase, ascii_lowercase))
+    return [w for w in re.split(NOT_ALPHANUMERIC, lower) if w]
 
 
 def _phrase_at(w: Column, x: Column, i: Column) -> Column:
@@ -96,7 +100,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None) -> Dat
     empty and have no licence; repeated rows and null ids are scanned one by
     one.
     """
-    notice_words = {label: _notice_words(notice) for label, notice in (notices or NOTICES).items()}
+    notice_words = {label: sorted(set(_notice_words(notice))) for label, notice in (notices or NOTICES).items()}
     vocabulary = sorted({t for tokens in notice_words.values() for t in tokens})
     text = lower_ascii(F.coalesce(F.col("text"), F.lit("")))
     split = docs.select(

@@ -119,6 +119,16 @@ def test_notices_match_by_containment(spark):
     assert got == {i: [x for x in plain(t) if x not in phrases[i]] for i, t in enumerate(blocks)}
 
 
+def test_notices_with_a_few_words_changed(spark):
+    words = {
+        "isc": "permission to use copy modify and or distribute this software for any purpose with without fee is hereby granted",
+        "bsd": "redistribution and use in source binary forms with or without modification are permitted provided that the following conditions met",
+    }
+    texts = [(label, " ".join(w for w in text.split() if w not in left_out)) for label, text in words.items() for left_out in (["use"], ["with", "or"], ["and", "use", "with"])]
+    found = licenses.scan_licenses(spark.createDataFrame(texts, "doc_id string, text string")).collect()
+    assert len(found) == len(texts) and all(r["labels"] == [r["doc_id"]] for r in found)
+
+
 def plain_rules(text):
     text = text or ""
     w = SPACED.findall(text)
