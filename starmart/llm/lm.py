@@ -8,7 +8,7 @@ class, then the word among those of the class. There are about as many
 classes as words in a class, so the exact normalisers of both cost the square
 root of the vocabulary, and the probabilities of all words add up to one.
 
-The model is fitted by noise-contrastive estimation. Every task fits a copy to
+The model is fitted by noise-contrastive estimation. Every core fits a copy to
 its own share of the corpus, and the copies are averaged, each vector weighted
 by how often the task has seen its word, so all training text takes part and
 only parameters travel.
@@ -300,9 +300,10 @@ def _in_context(texts: list[bytes], end: int) -> np.ndarray:
 def train(encoded: DataFrame, shares: np.ndarray, end: int, rounds: int = ROUNDS) -> LogBilinear:
     """Fit copies of the model to the shares of ``encoded`` that tasks hold, and average them, ``rounds`` times.
 
-    Every round visits every word of the texts.
+    Every round visits every word of the texts. There is a copy for each core
+    at most, so what travels does not grow with the texts.
     """
-    model = LogBilinear(shares)
+    model, texts = LogBilinear(shares), encoded.select("words").coalesce(encoded.sparkSession.sparkContext.defaultParallelism)
 
     def fit(start: np.ndarray, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -330,7 +331,7 @@ def train(encoded: DataFrame, shares: np.ndarray, end: int, rounds: int = ROUNDS
 
     for r in range(rounds):
         start = model.flat()
-        sums = sum_arrays(encoded.select("words"), fit(start, r), len(start) + len(shares))
+        sums = sum_arrays(texts, fit(start, r), len(start) + len(shares))
         weights = model.weights(sums[len(start) :])
         model = LogBilinear(shares, start + sums[: len(start)] / np.maximum(weights, 1))
     return model

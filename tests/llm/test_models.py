@@ -6,6 +6,8 @@ import math
 import os
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,8 +92,6 @@ def test_token_scores(spark, corpus):
 
 
 def test_model_probabilities_add_up_to_one():
-    import numpy as np
-
     score = lm.LogBilinear(np.full(20, 0.05)).scorer()
     total = np.exp(score(np.full(20, 5), np.full(20, 3), np.arange(20))).sum()
     assert math.isclose(total, 1, rel_tol=1e-4)
@@ -106,6 +106,28 @@ def test_less_frequent_words_are_told_apart(spark):
     assert gain > 0.5
 
 
+def test_every_round_visits_every_word_equally_often(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    texts = [random.integers(0, 50, 300).astype("<u4").tobytes() for _ in range(40)]
+    visited = []
+
+    def fit_here(_, fit, size):
+        visited.append(Counter())
+        return sum(fit(iter([pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], ["words"])])))
+
+    def learner(model, random):
+        return lambda *triples: visited[-1].update(zip(*(x.tolist() for x in triples), strict=True))
+
+    monkeypatch.setattr(lm, "sum_arrays", fit_here)
+    monkeypatch.setattr(lm.LogBilinear, "learner", learner)
+    lm.train(spark.createDataFrame([(b"",)], "words binary"), np.full(50, 0.02), 0)
+    held = Counter(zip(*lm._in_context(texts, 0).tolist(), strict=True))
+    for found in visited:
+        assert found.keys() == held.keys()
+        assert len({found[t] / n for t, n in held.items()}) == 1
+    assert len(visited) == lm.ROUNDS
+
+
 def test_empty_tables(spark):
     nothing = documents(spark).limit(0)
     assert language.identify_languages(nothing, language.train_language_model(nothing)).count() == 0
