@@ -3,7 +3,8 @@
 A licence is named by a fixed phrase, found word for word, or by a notice
 such as the header of a source file, found by an exact set-similarity join:
 a block of text matches a notice when it holds at least four fifths of the
-notice's distinct words. Words are ordered by how many blocks hold them,
+notice's distinct words. Blocks are parted by blank lines, and long ones are
+cut into overlapping runs of words, so that a match stands in one place. Words are ordered by how many blocks hold them,
 rarest first; a block can only match if its rare words meet the notice's
 rare words (prefix filter), it holds enough of the notices' vocabulary
 (length filter), and enough words are left after the first one they share
@@ -20,7 +21,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.text import NOT_ALPHANUMERIC, lower_ascii, words
+from starmart.llm.text import NOT_ALPHANUMERIC, let, lower_ascii, words
 from starmart.session import materialise
 
 PHRASES = {
@@ -101,16 +102,25 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None) -> Dat
     one.
     """
     notice_words = {label: sorted(set(_notice_words(notice))) for label, notice in (notices or NOTICES).items()}
+    longest = max(len(_notice_words(notice)) for notice in (notices or NOTICES).values())
     vocabulary = sorted({t for tokens in notice_words.values() for t in tokens})
     text = lower_ascii(F.coalesce(F.col("text"), F.lit("")))
     split = docs.select(
         "doc_id", words(text, NOT_ALPHANUMERIC).alias("w"), F.split(text, BLANK_LINE).alias("blocks")
     )
+
+    def runs(w: Column) -> Column:
+        """The notices' words in runs of twice the longest notice, each of which begins in the middle of the one before."""
+        starts = F.sequence(F.lit(0), F.greatest(F.size(w) - longest - 1, F.lit(0)), F.lit(longest))
+        return F.transform(starts, lambda at: F.array_intersect(F.slice(w, at + 1, 2 * longest), F.lit(vocabulary)))
+
     # Most texts are one block, whose words are split already.
-    in_notices = lambda tokens: F.array_intersect(tokens, F.lit(vocabulary))
-    block_tokens = F.when(F.size("blocks") == 1, F.array(in_notices(F.col("w")))).otherwise(
-        F.transform("blocks", lambda b: in_notices(F.split(b, NOT_ALPHANUMERIC)))
+    block_tokens = F.when(F.size("blocks") == 1, runs(F.col("w"))).otherwise(
+        F.flatten(F.transform("blocks", lambda b: let(words(b, NOT_ALPHANUMERIC), runs)))
     )
+    # Runs with too few of these words match no notice.
+    least = min(math.ceil(MIN_CONTAINMENT * len(tokens)) for tokens in notice_words.values())
+    block_tokens = F.filter(block_tokens, lambda tokens: F.size(tokens) >= least)
     found = F.transform("w", lambda x, i: F.struct(i.cast("long").alias("at"), _phrase_at(F.col("w"), x, i).alias("label")))
     # One pass over the texts; everything after it reads this small table.
     scanned = materialise(

@@ -129,6 +129,16 @@ def test_notices_with_a_few_words_changed(spark):
     assert len(found) == len(texts) and all(r["labels"] == [r["doc_id"]] for r in found)
 
 
+def test_notices_stand_in_one_place(spark):
+    notice = licenses.NOTICES["unlicense"]
+    scattered = " ".join(w + " river" * 100 for w in notice.split())
+    inside = [f"{'river ' * before}{notice}{' river' * 200}" for before in range(0, 130, 3)]
+    docs = spark.createDataFrame(list(enumerate([scattered, *inside])), "doc_id long, text string")
+    found = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(docs).collect()}
+    assert found.pop(0) == []
+    assert len(found) == len(inside) and all(labels == ["unlicense"] for labels in found.values())
+
+
 def plain_rules(text):
     text = text or ""
     w = SPACED.findall(text)
