@@ -55,7 +55,7 @@ class KeyedTable:
     def merge(self, updates: DataFrame, number: int | None = None) -> None:
         """Merge rows into the table. A merge run again must come with the ``number`` it had; by default it is the next one."""
         if number is None:
-            number = max([-1, *self._finished(MERGE)]) + 1
+            number = max([-1, *self._finished(MERGE), *self._finished(COMPACTED)]) + 1
         self.winners(updates.select(*self.schema.names)).write.mode("overwrite").parquet(f"{self.path}/{MERGE}-{number}")
 
     def compact(self) -> None:

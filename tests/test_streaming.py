@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,3 +127,15 @@ def test_a_stopped_merge_loses_no_row(spark, arrivals, tmp_path):
     table.compact()
     table.merge(first)
     assert same_rows(table.read().collect(), expected)
+
+
+def test_merges_count_after_older_folders_are_gone(spark, arrivals, tmp_path):
+    records = arrival_plans.current_record_columns(arrivals)
+    first, second = records.randomSplit([0.5, 0.5], seed=5)
+    whole = streams.current_records_table(spark, str(tmp_path / "whole"))
+    whole.merge(first)
+    whole.compact()
+    shutil.copytree(tmp_path / "whole" / "compacted-0", tmp_path / "left" / "compacted-0")
+    left = streams.current_records_table(spark, str(tmp_path / "left"))
+    left.merge(second)
+    assert same_rows(left.read().collect(), arrival_plans.latest_filing_per_record(records).collect())
