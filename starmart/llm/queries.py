@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontaminate, language, licenses, lm, packing, quality, rules, simhash, toxicity
+from starmart.llm import decontaminate, language, licenses, lm, packing, quality, rules, sharding, simhash, toxicity
 from starmart.llm.text import id_remainder
 from starmart.session import materialise
 from starmart.sources.inputs import table_path
@@ -101,3 +101,21 @@ def place_documents(docs: DataFrame) -> DataFrame:
     """The packing of ``docs``: only places and checksums of the pieces are kept, not their token ids."""
     pieces = packing.token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(materialise(pieces, "token_pieces"))
+
+
+def sharded_documents(spark: SparkSession, data_root: str, shards: int = 24) -> DataFrame:
+    """The shard of each document by its id, its place there, and its shard if there were one more.
+
+    ``size`` is the text's length in bytes and eight for its record header.
+    """
+    text, doc_id = F.coalesce("text", F.lit("")), F.col("doc_id")
+    placed = _read(spark, data_root, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        sharding.shard_of(doc_id, [1.0] * shards).alias("shard"),
+        sharding.shard_of(doc_id, [1.0] * (shards + 1)).alias("grown_shard"),
+    )
+    slotted = sharding.with_slots(placed, ["doc_id", "text_crc32", "size"])
+    return slotted.select("doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"), "grown_shard")
