@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import isqrt
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Numbers of an array that travel together.
+# Numbers of an array that travel together, and how many of one block a task may add up.
 BLOCK = 16384
+FEW_SHARES = 256
 
 
 def small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
@@ -47,26 +50,42 @@ def filter_texts(docs: DataFrame, keep: Callable[[list[str]], np.ndarray]) -> Da
 
 
 def sum_arrays(df: DataFrame, arrays: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], size: int) -> np.ndarray:
-    """The sum of the arrays of ``size`` numbers that ``arrays`` makes of the tasks' shares of ``df``.
+    """The sum of the arrays of ``size`` numbers that ``arrays`` makes of the shares of ``df``, one share for each core.
 
-    Arrays travel and are summed in blocks; blocks of zeros stay where they are.
+    So what travels grows with the cluster, not with ``df``. Arrays travel in
+    blocks of half-precision numbers beside a scale; blocks of zeros stay
+    where they are. With many cores blocks are summed in two steps, so that
+    no task gets one from each of them.
     """
+    names = ["at", "share", "scale", "block"]
+    shares = df.sparkSession.sparkContext.defaultParallelism
+    groups = isqrt(shares) if shares > FEW_SHARES else 1
+
+    def pack(at: int, share: int, block: np.ndarray) -> pa.RecordBatch:
+        scale = float(np.abs(block).max())
+        packed = (block / (scale or 1.0)).astype("<f2").tobytes()
+        return pa.RecordBatch.from_arrays([pa.array([x]) for x in (at, share, scale, packed)], names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = TaskContext.get().partitionId() % groups
         for array in arrays(batches):
             for at in range(0, size, BLOCK):
                 if (block := array[at : at + BLOCK]).any():
-                    yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([block.astype("<f4").tobytes()])], ["at", "block"])
+                    yield pack(at, share, block)
 
     def add(blocks: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(b.as_py(), "<f4").astype(np.float64) for b in blocks.column("block"))
-        return pa.table({"at": blocks.column("at")[:1], "block": pa.array([total.tobytes()])})
-
-    sums = np.zeros(size)
-    found = df.mapInArrow(cut, "at long, block binary").groupBy("at").applyInArrow(add, "at long, block binary").toArrow()
-    for at, block in zip(found.column("at").to_pylist(), found.column("block"), strict=True):
-        total = np.frombuffer(block.as_py(), np.float64)
-        sums[at : at + len(total)] = total
+        pairs = zip(blocks.column("scale").to_pylist(), blocks.column("block"), strict=True)
+        total = sum(np.frombuffer(b.as_py(), "<f2").astype(np.float32) * np.float32(scale) for scale, b in pairs)
+        return pa.Table.from_batches([pack(blocks.column("at")[0].as_py(), 0, total)])
+
+    types = "at long, share long, scale double, block binary"
+    found = df.coalesce(shares).mapInArrow(cut, types)
+    for keys in (["at", "share"], ["at"]) if groups > 1 else (["at"],):
+        found = found.groupBy(*keys).applyInArrow(add, types)
+    sums = np.zeros(size, np.float32)
+    for row in found.toLocalIterator():
+        block = np.frombuffer(row["block"], "<f2")
+        sums[row["at"] : row["at"] + len(block)] = block.astype(np.float32) * np.float32(row["scale"])
     return sums
 
 

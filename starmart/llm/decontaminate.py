@@ -17,11 +17,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.text import NOT_ALPHANUMERIC, lower_ascii, words
+from starmart.llm.text import NOT_ALPHANUMERIC, lower_ascii, row_key, words
 
 WINDOW_WORDS = 13
-# Windows that one broadcast may hold: about 100 bytes each.
-BROADCAST_WINDOWS = 1_000_000
+# Windows and ids of items in them that one broadcast may hold. A window takes some 200 bytes for its words, and
+# up to seven probes of 20.
+BROADCAST_WINDOWS = 500_000
+# Words of a text that are scanned together; longer texts are taken in stretches, so that the time grows with their length.
+STRETCH_WORDS = 4096
 
 
 def _probe_words(length: int) -> int:
@@ -71,8 +74,8 @@ def _block_hits(texts: DataFrame, windows: DataFrame, lengths: list[int]) -> Dat
     spans = F.sequence(F.greatest(F.col("start") - back, F.lit(0)), F.col("start"))
     candidates = F.when(F.col("met"), F.transform(spans, lambda i: F.struct(i.alias("at"), F.slice("w", i + 1, F.col("length")).alias("window"))))
     return (
-        met.select("row", "doc_id", "n_words", "length", F.explode_outer(candidates).alias("c"))
-        .select("row", "doc_id", "n_words", F.col("c.at").alias("at"), "length", F.col("c.window").alias("window"))
+        met.select("row", "doc_id", "n_words", "before", "length", F.explode_outer(candidates).alias("c"))
+        .select("row", "doc_id", "n_words", (F.col("before") + F.col("c.at")).alias("at"), "length", F.col("c.window").alias("window"))
         .join(F.broadcast(windows), ["window", "length"], "left")
         .select("row", "doc_id", "n_words", F.when(F.col("items").isNotNull(), F.struct("at", (F.col("at") + F.col("length")).alias("end"))).alias("span"), "items")
     )
@@ -89,12 +92,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
     benchmark hits nothing.
     """
     windows = benchmark_windows(benchmark.select("item_id", "text"), size)
-    per_length = {r["length"]: r["n"] for r in windows.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
+    per_length = {r["length"]: r["n"] for r in windows.groupBy("length").agg(F.sum(1 + F.size("items")).alias("n")).collect()}
     lengths = sorted(per_length) or [size]
     blocks = -(-max(sum(per_length.values()), 1) // BROADCAST_WINDOWS)
-    texts = docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", words(lower_ascii(F.col("text")), NOT_ALPHANUMERIC).alias("w")
-    ).withColumn("n_words", F.size("w"))
+    whole = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words(lower_ascii(F.col("text")), NOT_ALPHANUMERIC).alias("w"))
+    # Stretches overlap by a window less one word, so every window stands whole in one of them.
+    stretch = lambda at: F.struct(at.alias("before"), F.slice("w", at + 1, STRETCH_WORDS + size - 1).alias("w"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("w") - 1, F.lit(0)), F.lit(STRETCH_WORDS))
+    texts = whole.select("row", "doc_id", F.size("w").alias("n_words"), F.inline(F.transform(starts, stretch)))
     hits = reduce(
         DataFrame.unionByName,
         [_block_hits(texts, windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == b) if blocks > 1 else windows, lengths) for b in range(blocks)],
@@ -127,9 +132,11 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the contaminated documents; rows that share an id are kept or removed together."""
-    bad = contamination(docs, benchmark).where(is_contaminated(F.col("n_hit"), F.col("n_words"))).select(F.col("doc_id").alias("_bad")).distinct()
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["_bad"]), "left_anti")
+    """``docs`` without the contaminated documents; a clean text stays even if a contaminated one has its id."""
+    keyed = docs.withColumn("_key", row_key(F.col("doc_id"), F.col("text")))
+    found = contamination(keyed.select(F.col("_key").alias("doc_id"), "text"), benchmark)
+    bad = found.where(is_contaminated(F.col("n_hit"), F.col("n_words"))).select(F.col("doc_id").alias("_key"))
+    return keyed.join(bad, "_key", "left_anti").select(docs.columns)
 
 
 def remove_spans(text: Column, spans: Column) -> Column:

@@ -10,7 +10,6 @@ temperature that turns scores into honest probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ FEATURES = 2**16
 # Documents of each language that the classifier is fitted on.
 SAMPLE_PER_LANGUAGE = 600
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_counts(text: str) -> np.ndarray:
@@ -53,7 +51,7 @@ class LanguageModel:
         """The likeliest language and its probability; ``und`` and 0 for texts without a letter."""
         named, scores = [], np.zeros(len(texts))
         for i, text in enumerate(texts):
-            if not self.languages or not _LETTER.search(text):
+            if not self.languages or not any(map(str.isalpha, text)):
                 named.append(UNDETERMINED)
                 continue
             z = self.vector(text) @ self.weights / self.temperature

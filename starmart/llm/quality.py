@@ -28,6 +28,8 @@ HIDDEN = 32
 NONZERO = 6
 # Places of the table of word vectors. Rare words may share one.
 PLACES = 2**17
+# Places worked on at a time, to save memory.
+SLICE = 2**13
 # Words on each side that count as around a word.
 REACH = 2
 # Labelled documents of each class that the network is fitted on.
@@ -50,21 +52,22 @@ def index_vectors() -> np.ndarray:
     """The random vector of each place, a few plus and minus ones, and a last one of zeros."""
     random = np.random.default_rng(5)
     vectors = np.zeros((PLACES + 1, DIMENSIONS), np.int8)
-    at = random.random((PLACES, DIMENSIONS), np.float32).argpartition(NONZERO, axis=1)[:, :NONZERO]
-    np.put_along_axis(vectors[:PLACES], at, random.choice(np.array([-1, 1], np.int8), at.shape), axis=1)
+    for k in range(0, PLACES, SLICE):
+        at = random.random((SLICE, DIMENSIONS), np.float32).argpartition(NONZERO, axis=1)[:, :NONZERO]
+        np.put_along_axis(vectors[k : k + SLICE], at, random.choice(np.array([-1, 1], np.int8), at.shape), axis=1)
     return vectors
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    vectors: np.ndarray
+    vectors: np.ndarray  # in half precision
     rarity: np.ndarray  # minus the log of each place's share of all words
 
     def pool(self, text: str) -> np.ndarray:
         at = places(text)
         if not len(at):
             return np.zeros(DIMENSIONS + 2, np.float32)
-        return np.concatenate([self.vectors[at].mean(0), [np.log1p(len(at)) / 5, self.rarity[at].mean() / 5]])
+        return np.concatenate([self.vectors[at].mean(0, np.float32), [np.log1p(len(at)) / 5, self.rarity[at].mean() / 5]])
 
 
 def learn_word_vectors(docs: DataFrame) -> WordVectors:
@@ -72,7 +75,7 @@ def learn_word_vectors(docs: DataFrame) -> WordVectors:
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         own, gap = index_vectors(), np.full(REACH, PLACES, np.int32)
-        context, counts = np.zeros((PLACES + 1, DIMENSIONS), np.int64), np.zeros(PLACES + 1, np.int64)
+        context, counts = np.zeros((PLACES + 1, DIMENSIONS), np.float32), np.zeros(PLACES + 1, np.int64)
         for batch in small(batches, 100):
             at = np.concatenate([gap, *(x for t in batch.column("text").to_pylist() for x in (places(t or ""), gap))])
             index, word = own[at], at[REACH:-REACH]
@@ -81,13 +84,16 @@ def learn_word_vectors(docs: DataFrame) -> WordVectors:
             first = np.flatnonzero(np.diff(word[order], prepend=-1))
             context[word[order][first]] += np.add.reduceat(around[order], first, dtype=np.int32)
             counts += np.bincount(word, minlength=PLACES + 1)
-        yield np.concatenate([context[:PLACES].ravel(), counts[:PLACES]])
+        yield np.concatenate([context[:PLACES].ravel(), counts[:PLACES].astype(np.float32)])
 
     sums = sum_arrays(docs.select("text"), contexts, PLACES * (DIMENSIONS + 1))
     context, counts = sums[: PLACES * DIMENSIONS].reshape(PLACES, DIMENSIONS), sums[PLACES * DIMENSIONS :]
-    unit = lambda v: (v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-9)).astype(np.float32)
-    rarity = np.log((counts.sum() + PLACES) / (counts + 1))
-    return WordVectors(unit(index_vectors()[:PLACES].astype(np.float32)) + unit(context), rarity.astype(np.float32))
+    index, vectors = index_vectors(), np.empty((PLACES, DIMENSIONS), np.float16)
+    unit = lambda v: v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-9)
+    for k in range(0, PLACES, SLICE):
+        vectors[k : k + SLICE] = unit(index[k : k + SLICE].astype(np.float32)) + unit(context[k : k + SLICE])
+    rarity = np.log((counts.sum(dtype=np.float64) + PLACES) / (counts + 1))
+    return WordVectors(vectors, rarity.astype(np.float32))
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import accumulate, pairwise
 
@@ -43,23 +44,29 @@ MIN_COMMON_TEST_WORDS = 100
 
 def repeated_window_words(w: Column) -> Column:
     """Words of array ``w`` that stand in a 3-word window found at least twice in it."""
-    # Each window is one long, its hash above its place: plain numbers sort fast, and equal windows
-    # end up as neighbours. Texts of over 131,071 words need more bits for the place.
+    # Each window is its hash and its place. Sorted, equal windows end up as neighbours. Both fit into one long, as
+    # plain numbers sort fast, but in long texts too few bits would be left for the hash.
     n = F.size(w) - 2
     windows = F.arrays_zip(F.slice(w, 1, n), F.slice(w, 2, n), F.slice(w, 3, n))
+    room = 2**17
 
-    def starts(place_bits: int) -> Column:
-        room = 2**place_bits
-        keys = F.transform(windows, lambda x, i: F.xxhash64(x).bitwiseAND(2**63 - room).bitwiseOR(i))
-        place = lambda key: key.bitwiseAND(room - 1).cast("int")
-        pair = lambda s: F.transform(s, lambda x, j: F.when(F.get(s, j + 1) - x < room, F.array(place(x), place(F.get(s, j + 1)))))
+    def starts(key: Callable[[Column, Column], Column], alike: Callable[[Column, Column], Column], place: Callable[[Column], Column]) -> Column:
+        keys = F.transform(windows, lambda x, i: key(F.xxhash64(x), i))
+        pair = lambda s: F.transform(s, lambda x, j: F.when(alike(x, F.get(s, j + 1)), F.array(place(x), place(F.get(s, j + 1)))))
         equal = lambda p: F.slice(w, p[0] + 1, 3) == F.slice(w, p[1] + 1, 3)
         return F.sort_array(F.array_distinct(F.flatten(F.filter(F.array_compact(let(F.sort_array(keys), pair)), equal))))
 
+    packed = starts(
+        lambda h, i: h.bitwiseAND(2**63 - room).bitwiseOR(i),
+        lambda x, y: y - x < room,  # or nearly; equality is checked in the end
+        lambda x: x.bitwiseAND(room - 1).cast("int"),
+    )
+    apart = starts(lambda h, i: F.struct(h.alias("hash"), i.alias("place")), lambda x, y: x["hash"] == y["hash"], lambda x: x["place"])
+
     # A window covers three words, or as many as there are before the next repeated window.
     covered = lambda p: F.transform(p, lambda x, j: F.least(F.lit(3), F.coalesce(F.get(p, j + 1) - x, F.lit(3))))
     none = F.lit(0).cast("long")
-    repeated = F.when(n < 2**17, starts(17)).otherwise(starts(26))
+    repeated = F.when(n < room, packed).otherwise(apart)
     return F.when(n > 0, F.aggregate(let(repeated, covered), none, lambda total, x: total + x)).otherwise(none)
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starmart.llm.batches import small
+from starmart.llm.text import row_key
 from starmart.operators.graph import connected_components
 from starmart.session import materialise
 
@@ -109,7 +110,8 @@ def _shards(distinct: DataFrame, radius: int) -> DataFrame:
             break
         finer = [_submasks(m % 2**64, parts) for m in masks]
         deal = distinct.sparkSession.createDataFrame(pa.table({"mask": pa.array(masks, pa.int64()), "finer": pa.array(finer, pa.list_(pa.int64()))}))
-        dealt = dealt.join(large, ["mask", "bits"]).join(F.broadcast(deal), "mask").select("fingerprint", F.explode("finer").alias("mask")).distinct()
+        finer_shards = dealt.join(large, ["mask", "bits"]).join(F.broadcast(deal), "mask").select("fingerprint", F.explode("finer").alias("mask"))
+        dealt = materialise(finer_shards.distinct(), "finer_shards")
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
@@ -158,7 +160,12 @@ def near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, radius: int = MAX_BI
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each component, the one with the smallest id; rows without an id all stay."""
-    copies = near_copies(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    first = docs.join(copies, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return first.unionByName(docs.where(F.col("doc_id").isNull()))
+    """``docs`` with one row of each component, the same one however the rows are ordered.
+
+    Rows are told apart by id and text together, so a text stays even if
+    another one has its id, and rows without an id are treated like any other.
+    """
+    keyed = docs.withColumn("_key", row_key(F.col("doc_id"), F.col("text")))
+    copies = near_copies(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    first = copies.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)

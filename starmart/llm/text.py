@@ -34,3 +34,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def id_remainder(doc_id: Column, modulus: int) -> Column:
     """The CRC-32 of the id's decimal text modulo ``modulus``; a null id counts as the empty text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % modulus
+
+
+def row_key(doc_id: Column, text: Column) -> Column:
+    """One key for rows that agree in id and text, null ids included; other rows have other keys."""
+    named = F.coalesce(F.concat(F.lit("="), doc_id.cast("string")), F.lit(""))
+    return F.md5(F.concat(named, F.lit("\n"), F.coalesce(text, F.lit(""))).cast("binary"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
+import xxhash
 from pyspark.sql import functions as F
 
 from starmart.llm import chat, packing, simhash
@@ -53,6 +55,31 @@ def test_near_copies_of_odd_rows(spark):
     assert {r["component_id"] for r in rows if r["doc_id"] in (5, 6, None)} == {5}
 
 
+def plain_fingerprint(text):
+    words = [w for w in re.split(r"[\x20\x09-\x0D]+", (text or "").translate({i: i + 32 for i in range(65, 91)})) if w]
+    shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_fingerprints_equal_a_plain_vote(spark, sf0001):
+    docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).select("doc_id", "text").unionByName(documents(spark).select("doc_id", "text"))
+    expected = [(r["doc_id"], plain_fingerprint(r["text"])) for r in docs.collect()]
+    got = [(r["doc_id"], r["fingerprint"] % 2**64) for r in simhash.fingerprints(docs).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_one_of_each_component_stays(spark):
+    other = "A made up text about sailing boats that cross the bay at night without any light. " * 5
+    docs = documents(spark).unionByName(documents(spark).where("doc_id = 5").withColumn("text", F.lit(other)))
+    left = simhash.keep_one_of_each(docs)
+    assert left.columns == docs.columns
+    # Blank texts are one component; the prose of ids 5, 6 and none is another, and the other text under id 5 stays.
+    texts = sorted((r["text"] or "").strip()[:9] for r in left.collect())
+    assert texts == sorted(["", "one", "Rivers ca", "A made up", "Été à l'é", "word word", "$$$ *** |"])
+    assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
+
+
 def plain_best_fit(lengths, size):
     room = []
     for n in sorted(lengths, reverse=True):

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm import language, lm, quality, toxicity
+from starmart.llm import batches, language, lm, quality, toxicity
 from starmart.llm.text import id_remainder
 from tests.llm.odd_rows import documents
 
@@ -35,6 +35,29 @@ def test_languages_of_held_out_documents(spark, corpus):
     assert kept.columns == documents(spark).columns and kept.count() <= ODD_ROWS
 
 
+def test_fractions_and_powers_are_no_letters():
+    model = language.LanguageModel(["en"], np.ones(language.FEATURES), np.ones((language.FEATURES, 1)))
+    named, scores = model.predict(["½ ²", "", "12 €!", "é", "½a", "字"])
+    assert named == ["und", "und", "und", "en", "en", "en"] and scores[:3].tolist() == [0, 0, 0]
+
+
+def test_arrays_are_summed_in_one_step_and_in_two(spark, monkeypatch):
+    size = batches.BLOCK + 10
+
+    def arrays(found):
+        for batch in found:
+            for i in batch.column("id").to_pylist():
+                array = np.zeros(size, np.float32)
+                array[i], array[-1] = i, 1
+                yield array
+
+    for few in (batches.FEW_SHARES, 0):
+        monkeypatch.setattr(batches, "FEW_SHARES", few)
+        sums = batches.sum_arrays(spark.range(50).repartition(9), arrays, size)
+        assert np.allclose(sums[:50], np.arange(50), rtol=1e-3) and sums[-1] == 50 and not sums[50:-1].any()
+    assert not batches.sum_arrays(spark.range(0), arrays, size).any()
+
+
 def test_toxic_sentences_are_located(spark):
     # Made-up documents: those that hold the word "vile" are labelled toxic.
     rows = [(i, f"The house number {i} stood there. " + ("You vile thing. " if i % 3 == 0 else "") + "It rained all day.", int(i % 3 == 0)) for i in range(300)]
@@ -132,3 +155,6 @@ def test_empty_tables(spark):
     nothing = documents(spark).limit(0)
     assert language.identify_languages(nothing, language.train_language_model(nothing)).count() == 0
     assert lm.score_documents(nothing, F.lit(False)).count() == 0
+    labels = nothing.select("doc_id", F.lit(1).alias("label"))
+    assert toxicity.score_toxicity(nothing, toxicity.train_toxicity_model(nothing, labels)).count() == 0
+    assert quality.score_quality(nothing, quality.train_quality_model(nothing, labels)).count() == 0

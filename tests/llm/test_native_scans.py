@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,27 @@ def test_large_benchmarks_are_scanned_in_blocks(spark, monkeypatch):
     assert rows_of(decontaminate.contamination(docs, benchmark), "doc_id", "n_hit", "items", "spans") == whole
 
 
+@pytest.mark.parametrize("stretch", [1, 5, 12, 40])
+def test_stretches_of_a_text_lose_no_window(spark, monkeypatch, stretch):
+    monkeypatch.setattr(decontaminate, "STRETCH_WORDS", stretch)
+    test_contamination_equals_a_scan_of_every_window(spark, BENCHMARK)
+
+
+def test_digest_of_contaminated_documents(spark, sf0001):
+    read = lambda name: spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).collect()
+    plain = plain_contamination([(r["doc_id"], r["text"]) for r in read("documents")], [(r["item_id"], r["text"]) for r in read("benchmark")])
+    digest = lambda items: sha256(",".join(sorted(map(str, items))).encode()).hexdigest()
+    expected = [(i, n, hit, len(items), digest(items), hit > 0 and 20 * hit >= n) for i, n, hit, items in plain]
+    columns = ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"]
+    assert rows_of(queries.benchmark_contamination(spark, sf0001), *columns) == sorted(expected, key=repr)
+
+
+def test_clean_texts_stay_when_they_share_an_id(spark):
+    docs = spark.createDataFrame([(1, PASSAGE, "x"), (1, PROSE, "x"), (None, PASSAGE, "x"), (None, None, "x")], "doc_id long, text string, _bad string")
+    left = decontaminate.remove_contaminated(docs, spark.createDataFrame([(1, PASSAGE)], "item_id long, text string"))
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in left.collect()) == [(0, None), (1, PROSE)]
+
+
 def test_documents_and_spans_are_removed(spark):
     docs = documents(spark)
     benchmark = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
@@ -157,6 +179,14 @@ def test_rule_counts_equal_plain_counts(spark, sf0001):
     assert rows_of(got, "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed") == expected
 
 
+def test_repeats_in_very_long_texts(spark):
+    # Made-up words, all different but for two passages that come again at the end.
+    long = [f"w{k}" for k in range(140_000)]
+    text = " ".join([*long, *long[5:9], "new", *long[70_000:70_003]])
+    got = rules.text_counts(spark.createDataFrame([(1, text, "en")], "doc_id long, text string, lang string")).first()
+    assert got["n_repeat_words"] == plain_rules(text)[4] == 14
+
+
 def test_rules_reject_another_shape_of_text(spark):
     # Made-up texts of one language, the last one mostly of symbols.
     prose = [(i, " ".join(f"the w{chr(97 + k % 26)}{'abcdefgh'[k // 26]}{'xyz'[i % 3]}" for k in range(200)), "en") for i in range(30)]
@@ -171,7 +201,11 @@ def test_jensen_shannon_distance(spark):
     assert [r[0] for r in df.select(rules.jensen_shannon_distance(F.col("p"), F.col("q"))).collect()] == [1.0, 0.0]
 
 
-@pytest.mark.parametrize("operator", [licenses.scan_licenses, rules.quality_rules])
+def scan_for_passage(docs):
+    return decontaminate.contamination(docs, docs.sparkSession.createDataFrame([(1, PASSAGE)], "item_id long, text string"))
+
+
+@pytest.mark.parametrize("operator", [licenses.scan_licenses, rules.quality_rules, scan_for_passage])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(documents(spark).limit(0)).count() == 0
 
