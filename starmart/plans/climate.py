@@ -13,7 +13,7 @@ about 3,300 for the longest series), never over raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.conversions import month_start, text_to_date, text_to_double, trim_space
@@ -176,3 +176,38 @@ def city_normals_by_name(
     base = base_period(month_readings(of_country), first_year, last_year)
     normals = base.groupBy(key.alias("city_key"), "calendar_month").agg(F.avg("reading").alias("normal_temperature"))
     return cities, normals
+
+
+PLACE = ["city", "latitude", "longitude"]
+
+
+def only_value(c: str) -> Column:
+    """Aggregate: the one value that all non-null values of a group agree on, else null."""
+    return F.when(F.min(c) == F.max(c), F.min(c))
+
+
+def extend_us_temperatures(temperatures: DataFrame, us_temperatures: DataFrame, country: str = "United States") -> DataFrame:
+    """Monthly readings of one country's series from two deliveries, the later one counting where both have a month.
+
+    Series of one name stay apart by their coordinates. Each gets the state
+    that all its rows in the later delivery name, null if they disagree.
+    """
+    earlier = month_readings(temperatures.where(F.col("Country") == F.lit(country))).withColumn("is_later", F.lit(False))
+    later = month_readings(us_temperatures.withColumn("Country", F.lit(country))).withColumn("is_later", F.lit(True))
+    # Two rows at most per series and month.
+    newest = F.max_by(F.struct("reading", "is_later"), "is_later").alias("_newest")
+    readings = earlier.unionByName(later).groupBy(*PLACE, "dt").agg(newest)
+    states = us_temperatures.groupBy(*[F.col(c).alias(c.lower()) for c in ("City", "Latitude", "Longitude")]).agg(only_value("StateCode").alias("state_code"))
+    return readings.join(states, PLACE, "left").select(
+        *PLACE, F.col("dt").alias("month"), "state_code", F.col("_newest.reading").alias("temperature"), F.col("_newest.is_later").alias("is_later")
+    )
+
+
+def state_month_temperatures(us_temperatures: DataFrame) -> DataFrame:
+    """Cities with a reading per state and month, and the mean of their readings, each city counting once."""
+    parsed = us_temperatures.select(
+        F.col("StateCode").alias("state_code"), "City", "Latitude", "Longitude",
+        month_start(text_to_date("dt")).alias("month"), text_to_double("AverageTemperature").alias("value"),
+    ).where(F.col("month").isNotNull() & F.col("value").isNotNull())
+    cities = parsed.distinct().groupBy("state_code", "City", "Latitude", "Longitude", "month").agg(F.avg("value").alias("reading"))
+    return cities.groupBy("state_code", "month").agg(F.count(F.lit(1)).alias("n_cities"), F.avg("reading").alias("mean_temperature"))

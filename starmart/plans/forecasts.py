@@ -7,11 +7,12 @@ series there are; forecasts are generated with ``sequence``/``explode``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.plans.arrivals import port_month_counts
 from starmart.plans.climate import SERIES, month_readings
+from starmart.session import materialise
 
 
 def _month_index(c: str) -> F.Column:
@@ -20,7 +21,11 @@ def _month_index(c: str) -> F.Column:
 
 def port_month_history(arrivals: DataFrame) -> DataFrame:
     """Distinct records per port and month, from its first month to the last one of all ports; months without records count 0."""
-    counts = port_month_counts(arrivals)
+    return fill_months(port_month_counts(arrivals))
+
+
+def fill_months(counts: DataFrame) -> DataFrame:
+    """``(port_code, arrival_month, arrivals)`` with a row of 0 for each month missing up to the last one of all ports."""
     spans = counts.groupBy("port_code").agg(F.min("arrival_month").alias("_first"))
     until = spans.withColumn("_last", counts.select(F.max("arrival_month")).scalar())
     months = until.select(
@@ -30,6 +35,64 @@ def port_month_history(arrivals: DataFrame) -> DataFrame:
     return filled.select("port_code", "arrival_month", F.coalesce("arrivals", F.lit(0)).alias("arrivals"))
 
 
+def history_month_counts(history: DataFrame) -> DataFrame:
+    """Arrivals per port and month from monthly count lines; the lines of one month add up."""
+    month = F.make_date(F.col("i94yr").cast("int"), F.col("i94mon").cast("int"), F.lit(1))
+    return history.groupBy(F.col("i94port").alias("port_code"), month.alias("arrival_month")).agg(F.sum("count").cast("long").alias("arrivals"))
+
+
+def port_monthly_series(arrivals: DataFrame, history: DataFrame, first_recorded: str = "2016-01-01") -> DataFrame:
+    """One gap-free monthly series per port: ``history`` before ``first_recorded``, distinct records of ``arrivals`` from then on.
+
+    Neither source counts outside its span, so an arrival recorded in both is
+    not counted twice. Months stand next to the same month a year earlier.
+    """
+    start = F.to_date(F.lit(first_recorded))
+    before = history_month_counts(history).where((F.col("arrival_month") < start) & (F.col("arrivals") > 0))
+    since = port_month_counts(arrivals).where(F.col("arrival_month") >= start)
+    a_year_before = F.lag("arrivals", 12).over(Window.partitionBy("port_code").orderBy("arrival_month"))
+    # Written out, as filling reads the counts three times.
+    series = fill_months(materialise(before.unionByName(since), "port_months"))
+    return series.select("port_code", F.col("arrival_month").alias("month"), "arrivals", a_year_before.alias("arrivals_year_before"))
+
+
+# Arrivals that the season of all ports counts for in the season of each: small ports follow the common one.
+COMMON_SEASON = 24.0
+
+
+def backtest_port_forecast(history: DataFrame, test_year: int = 2015) -> DataFrame:
+    """Each port's monthly arrivals of ``test_year``, forecast from the years before it, next to what happened.
+
+    The forecast spreads the port's total of the year before over the months
+    by its season: the months' shares in all its years, drawn towards the
+    season of all ports. It is the median of counts with that mean, so ports
+    with few arrivals are not given fractions that never occur. Lines of the
+    test year and later only enter ``actual``.
+    """
+    counts = materialise(history_month_counts(history).where(F.year("arrival_month") <= test_year), "port_months")
+    year, month = F.year("arrival_month"), F.month("arrival_month")
+    learned = counts.where(year < test_year)
+    season = learned.groupBy(month.alias("_month")).agg((F.sum("arrivals") / learned.select(F.sum("arrivals")).scalar()).alias("_common"))
+    ports = learned.groupBy("port_code").agg(
+        F.sum("arrivals").alias("_total"), F.coalesce(F.sum(F.when(year == test_year - 1, F.col("arrivals"))), F.lit(0)).alias("_last_year")
+    )
+    own = learned.groupBy("port_code", month.alias("_month")).agg(
+        F.sum("arrivals").alias("_own"), F.sum(F.when(year == test_year - 1, F.col("arrivals"))).alias("_year_before")
+    )
+    actual = counts.where(year == test_year).select("port_code", month.alias("_month"), F.col("arrivals").alias("_actual"))
+    months = ports.select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("_month")).join(season, "_month", "left")
+    joined = months.join(own, ["port_code", "_month"], "left").join(actual, ["port_code", "_month"], "left")
+    zero = F.lit(0).cast("long")
+    share = (F.coalesce("_own", zero) + COMMON_SEASON * F.coalesce("_common", F.lit(0.0))) / (F.col("_total") + COMMON_SEASON)
+    return joined.select(
+        "port_code",
+        F.make_date(F.lit(test_year), "_month", F.lit(1)).alias("month"),
+        F.coalesce("_actual", zero).alias("actual"),
+        F.coalesce("_year_before", zero).alias("year_before"),
+        F.floor(F.col("_last_year") * share + 1 / 3).cast("double").alias("forecast"),
+    )
+
+
 # Added to the spread of the months in each fit: short histories hardly tilt the line, long ones set it freely.
 DAMPING = 1.0
 

@@ -190,9 +190,9 @@ def fact_immigration(arrivals: DataFrame) -> DataFrame:
     return with_dense_id(rows, spec.id_col, _order_columns(spec)).select(*spec.columns)
 
 
-def dim_immigration_personal(arrivals: DataFrame) -> DataFrame:
-    """Distinct converted traveller attributes per arrival record, with ``personal_id``."""
-    rows = arrivals.select(
+def personal_rows(arrivals: DataFrame) -> DataFrame:
+    """Converted traveller attributes of every raw arrival row."""
+    return arrivals.select(
         number_to_long("cicid").alias("cic_id"),
         number_to_int("i94cit").alias("citizen_country"),
         number_to_int("i94res").alias("residence_country"),
@@ -200,25 +200,33 @@ def dim_immigration_personal(arrivals: DataFrame) -> DataFrame:
         F.col("gender"),
         F.col("insnum").alias("ins_num"),
     )
+
+
+def dim_immigration_personal(arrivals: DataFrame) -> DataFrame:
+    """Distinct converted traveller attributes per arrival record, with ``personal_id``."""
     spec = DIM_IMMIGRATION_PERSONAL
-    return with_dense_id(rows, spec.id_col, _order_columns(spec), deduplicate=True).select(*spec.columns)
+    return with_dense_id(personal_rows(arrivals), spec.id_col, _order_columns(spec), deduplicate=True).select(*spec.columns)
 
 
-def dim_immigration_airline(arrivals: DataFrame) -> DataFrame:
-    """Distinct carrier, admission number, flight and class per arrival record, with ``airline_id``.
+def airline_rows(arrivals: DataFrame) -> DataFrame:
+    """Converted carrier, admission number, flight and class of every raw arrival row.
 
     ``admnum`` stays an exact double: 11-digit admission numbers do not survive
     narrowing to a 32-bit float.
     """
-    rows = arrivals.select(
+    return arrivals.select(
         number_to_long("cicid").alias("cic_id"),
         F.col("airline"),
         F.col("admnum").cast("double"),
         F.col("fltno").alias("flight_number"),
         F.col("visatype").alias("visa_type"),
     )
+
+
+def dim_immigration_airline(arrivals: DataFrame) -> DataFrame:
+    """Distinct carrier, admission number, flight and class per arrival record, with ``airline_id``."""
     spec = DIM_IMMIGRATION_AIRLINE
-    return with_dense_id(rows, spec.id_col, _order_columns(spec), deduplicate=True).select(*spec.columns)
+    return with_dense_id(airline_rows(arrivals), spec.id_col, _order_columns(spec), deduplicate=True).select(*spec.columns)
 
 
 def dim_city_population(demographics: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-INPUT_TABLES = ("arrivals", "demographics", "temperatures", "label_files")
+INPUT_TABLES = ("arrivals", "demographics", "temperatures", "label_files", "arrivals_history", "us_temperatures")
 
 
 def duckdb_connection(data_root: str) -> duckdb.DuckDBPyConnection:

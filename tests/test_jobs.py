@@ -90,8 +90,26 @@ def test_cli_runs_a_job(spark, sf0001, tmp_path):
     got = manifest_dict(
         cli.run(spark, ["immigration", "--input_path", inputs.table_path(sf0001, "arrivals"), "--output_path", out])
     )
-    assert set(got) == {"fact_immigration", "dim_immigration_personal", "dim_immigration_airline"}
-    assert all(n > 0 for n in got.values())
+    arrivals = inputs.read_arrivals(spark, sf0001)
+    assert got == {
+        "fact_immigration": star.fact_immigration(arrivals).count(),
+        "dim_immigration_personal": star.dim_immigration_personal(arrivals).count(),
+        "dim_immigration_airline": star.dim_immigration_airline(arrivals).count(),
+    }
+
+
+def test_label_job_counts_its_code_tables(spark, sf0001, tmp_path):
+    label_files = inputs.read_label_files(spark, sf0001)
+    folder = tmp_path / "formats"
+    folder.mkdir()
+    for r in label_files.collect():
+        (folder / os.path.basename(r["file_name"])).write_text(r["body"], newline="")
+    got = manifest_dict(staging.job_labels(spark, str(folder), str(tmp_path / "out")))
+    builders = {"country_code": star.country_code, "city_code": star.city_code, "state_code": star.state_code}
+    for name, build in builders.items():
+        rows = build(label_files).collect()
+        assert got[name] == len(rows)
+        assert same_rows(read_staged(spark, str(tmp_path / "out"), name).collect(), rows)
 
 
 def test_an_emptied_month_reads_back_empty(spark, small_inputs, tmp_path):

@@ -188,3 +188,17 @@ def test_every_temperature_series_gets_a_full_forecast(spark, sf0001):
 def test_overstay_scores_each_record_once(spark, data_dir):
     scored = models.overstay_risk_model(inputs.read_arrivals(spark, os.path.join(data_dir, "sf0.01")))
     assert scored.count() == scored.select("cic_id").distinct().count() > 0
+
+
+def test_backtests_learn_from_earlier_years_only(spark, sf001):
+    history = spark.read.parquet(os.path.join(sf001, "arrivals_history.parquet"))
+    rows = {(r["port_code"], r["month"]): r for r in forecasts.backtest_port_forecast(history).collect()}
+    error = lambda c: sum(abs(r[c] - r["actual"]) for r in rows.values())
+    assert error("forecast") < error("year_before")
+    assert all(r["forecast"] >= 0 for r in rows.values())
+    assert len(rows) == 12 * history.where("i94yr < 2015").select("i94port").distinct().count()
+    # Made-up later lines change what happened, not what was forecast.
+    later = history.where("i94yr < 2015").unionByName(history.where("i94yr = 2014").withColumns({"i94yr": F.lit(2015.0), "count": F.lit(1e6)}))
+    changed = {(r["port_code"], r["month"]): r for r in forecasts.backtest_port_forecast(later).collect()}
+    assert {k: r["forecast"] for k, r in changed.items()} == {k: r["forecast"] for k, r in rows.items()}
+    assert forecasts.backtest_port_forecast(history.limit(0)).count() == 0

@@ -6,11 +6,11 @@ import os
 
 import pytest
 
-from starmart.queries import operators, reports, streams, tables
+from starmart.queries import history, operators, reports, streams, tables
 from starmart.sql import available_sql, load_sql
 from tests.compare import diff, duckdb_connection
 
-MODULES = (tables, reports, streams, operators)
+MODULES = (tables, reports, streams, operators, history)
 
 
 def library_query(name: str):
