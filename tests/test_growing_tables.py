@@ -79,7 +79,7 @@ def rows_of(spark, path, schema):
     return compaction.read_compacted(spark, path, schema, KEY).select("id", "state").collect()
 
 
-@pytest.mark.parametrize("target", [2**27, 30_000])
+@pytest.mark.parametrize("target", [2**27, 50_000])
 def test_compaction_keeps_every_row(spark, small_files, target):
     path, schema = small_files
     before = rows_of(spark, path, schema)
