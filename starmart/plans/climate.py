@@ -211,3 +211,35 @@ def state_month_temperatures(us_temperatures: DataFrame) -> DataFrame:
     ).where(F.col("month").isNotNull() & F.col("value").isNotNull())
     cities = parsed.distinct().groupBy("state_code", "City", "Latitude", "Longitude", "month").agg(F.avg("value").alias("reading"))
     return cities.groupBy("state_code", "month").agg(F.count(F.lit(1)).alias("n_cities"), F.avg("reading").alias("mean_temperature"))
+
+
+CELL_DEGREES = 5
+
+
+def _degrees(text: str, positive: str, negative: str) -> Column:
+    """A coordinate such as ``42.59N`` as signed degrees; other texts give null."""
+    parts = rf"^(\d+(?:\.\d*)?|\.\d+)([{positive}{negative}])$"
+    size = F.when(F.col(text).rlike(parts), F.regexp_extract(text, parts, 1).cast("double"))
+    return F.when(F.col(text).endswith(negative), -size).otherwise(size)
+
+
+def global_temperature_anomaly(temperatures: DataFrame, first_year: int = 1961, last_year: int = 1990, min_years: int = 10) -> DataFrame:
+    """Monthly mean deviation from the base period over all series, weighted by area.
+
+    Series are first averaged within cells of five by five degrees, so a
+    region counts by its size and not by its number of cities. Series without
+    readable coordinates, and months without a normal of ``min_years`` years,
+    take no part.
+    """
+    normals = monthly_climate_normals(temperatures, first_year, last_year).where(F.col("n_years") >= min_years)
+    anomalies = _with_calendar(month_readings(temperatures)).join(normals, [*SERIES, "calendar_month"])
+    latitude, longitude = _degrees("latitude", "N", "S"), _degrees("longitude", "E", "W")
+    placed = anomalies.select(F.col("dt").alias("month"), (F.col("reading") - F.col("normal")).alias("anomaly"), latitude.alias("lat"), longitude.alias("lon"))
+    placed = placed.where((F.abs("lat") < 90) & (F.abs("lon") <= 180))
+    cells = placed.groupBy("month", F.floor(F.col("lat") / CELL_DEGREES).alias("row"), F.floor(F.col("lon") / CELL_DEGREES).alias("column")).agg(
+        F.avg("anomaly").alias("anomaly"), F.count(F.lit(1)).alias("n")
+    )
+    weight = F.cos(F.radians((F.col("row") + 0.5) * CELL_DEGREES))
+    return cells.groupBy("month").agg(
+        (F.sum(F.col("anomaly") * weight) / F.sum(weight)).alias("anomaly"), F.sum("n").alias("n_series"), F.count(F.lit(1)).alias("n_cells")
+    )

@@ -56,6 +56,28 @@ def port_monthly_series(arrivals: DataFrame, history: DataFrame, first_recorded:
     return series.select("port_code", F.col("arrival_month").alias("month"), "arrivals", a_year_before.alias("arrivals_year_before"))
 
 
+def seasonally_adjusted_arrivals(series: DataFrame, least_months: int = 36) -> DataFrame:
+    """Each port's monthly ``arrivals`` with trend and season apart, for ports with ``least_months`` months.
+
+    ``series`` is gap-free, as :func:`port_monthly_series` returns it. The
+    trend is the mean of the year around a month; a calendar month's season is
+    how far its months lie above the trend on average. ``adjusted`` is what
+    arrivals would have been without it. Windows hold one port's months.
+    """
+    port = Window.partitionBy("port_code")
+    months = port.orderBy("month")
+    around, n_around = F.sum("arrivals").over(months.rowsBetween(-6, 6)), F.count("arrivals").over(months.rowsBetween(-6, 6))
+    ends = F.lag("arrivals", 6).over(months) + F.lead("arrivals", 6).over(months)
+    trend = F.when(n_around == 13, (around - ends / 2) / 12)
+    trended = series.withColumns({"_n": F.count(F.lit(1)).over(port), "trend": trend}).where(F.col("_n") >= least_months)
+    ratios = trended.select("*", F.month("month").alias("_month"), F.when(F.col("trend") > 0, F.col("arrivals") / F.col("trend")).alias("_ratio"))
+    seasons = ratios.groupBy("port_code", "_month").agg(F.avg("_ratio").alias("_mean"))
+    level = F.when((F.count("_mean").over(port) == 12) & (F.avg("_mean").over(port) > 0), F.avg("_mean").over(port))
+    seasons = seasons.select("port_code", "_month", (F.col("_mean") / level).alias("season"))
+    adjusted = F.when(F.col("season") > 0, F.col("arrivals") / F.col("season"))
+    return ratios.join(seasons, ["port_code", "_month"]).select("port_code", "month", "arrivals", "trend", "season", adjusted.alias("adjusted"))
+
+
 # Arrivals that the season of all ports counts for in the season of each: small ports follow the common one.
 COMMON_SEASON = 24.0
 

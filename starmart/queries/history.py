@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs import deliveries
-from starmart.plans import arrivals as arrival_plans, cities, climate, forecasts, mart, star, stays
+from starmart.plans import arrivals as arrival_plans, cities, climate, drift, forecasts, mart, star, stays
 from starmart.session import materialise, scratch_path
 from starmart.sources import inputs
 
@@ -73,3 +73,22 @@ def check_references(spark: SparkSession, root: str) -> DataFrame:
         "state_code": star.state_code(label_files),
         "country_code": star.country_code(label_files),
     })
+
+
+def delivery_drift(spark: SparkSession, root: str) -> DataFrame:
+    return drift.delivery_drift(_read(spark, root, "arrivals"))
+
+
+def seasonally_adjusted_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.seasonally_adjusted_arrivals(port_monthly_series(spark, root))
+
+
+def global_temperature_anomaly(spark: SparkSession, root: str) -> DataFrame:
+    return climate.global_temperature_anomaly(inputs.read_temperatures(spark, root))
+
+
+def city_dimension(spark: SparkSession, root: str) -> DataFrame:
+    label_files = inputs.read_label_files(spark, root)
+    return cities.city_dimension(
+        star.city_code(label_files), star.state_code(label_files), inputs.read_demographics(spark, root), _read(spark, root, "us_temperatures")
+    )

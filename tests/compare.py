@@ -24,6 +24,8 @@ def _norm(v, rounded: bool = True):
         return None
     if isinstance(v, bool):
         return v
+    if isinstance(v, list):
+        return tuple(_norm(x, rounded) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
