@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.jobs import cli, monthly, staging, warehouse
+from starmart.jobs import cli, monthly, staging, text_export, warehouse
 from starmart.operators import checks
 from starmart.plans import labels as label_plans
 from starmart.plans import star
@@ -106,6 +106,13 @@ def stage_star_schema(spark: SparkSession, root: str) -> DataFrame:
     return staging.stage_star_schema(inputs.read_inputs(spark, root), scratch_path(spark, "staged"))
 
 
+def export_star_schema_text(spark: SparkSession, root: str) -> DataFrame:
+    """Stage all nine tables and export them as delimited text; returns what the exported files hold."""
+    staged = scratch_path(spark, "staged")
+    staging.stage_star_schema(inputs.read_inputs(spark, root), staged)
+    return text_export.export_text(spark, staged, scratch_path(spark, "exported"), staging.STAR_TABLE_NAMES)
+
+
 def _new_database(spark: SparkSession) -> tuple[str, str]:
     return f"starmart_{uuid.uuid4().hex[:12]}", scratch_path(spark, "warehouse")
 
