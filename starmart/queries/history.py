@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs import deliveries
-from starmart.plans import arrivals as arrival_plans, cities, climate, drift, forecasts, mart, star, stays
+from starmart.plans import arrivals as arrival_plans, cities, climate, drift, forecasts, mart, publication, star, stays
 from starmart.session import materialise, scratch_path
 from starmart.sources import inputs
 
@@ -92,3 +92,7 @@ def city_dimension(spark: SparkSession, root: str) -> DataFrame:
     return cities.city_dimension(
         star.city_code(label_files), star.state_code(label_files), inputs.read_demographics(spark, root), _read(spark, root, "us_temperatures")
     )
+
+
+def publishable_arrival_counts(spark: SparkSession, root: str) -> DataFrame:
+    return publication.publishable_arrival_counts(inputs.read_arrivals(spark, root))
