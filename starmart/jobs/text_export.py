@@ -58,11 +58,12 @@ def _read(field: StructField) -> Column:
     return F.when(text != NULL, value).cast(field.dataType).alias(field.name)
 
 
-def _fingerprint(rows: DataFrame) -> tuple:
+def _row_sums(names: list[str]) -> list[Column]:
     """Row count and a sum of row hashes, which tell apart tables whose rows differ in any order."""
-    columns = [F.col(f"`{c}`") for c in rows.columns]
+    columns = [F.col(f"`{c}`") for c in names]
     # The hash skips nulls, so their places are hashed as well.
-    return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(38,0)"))).first())
+    hashed = F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(38,0)")
+    return [F.count(F.lit(1)).alias("n_rows"), F.sum(hashed).alias("row_hashes")]
 
 
 def _numbers(spark: SparkSession, root: str) -> list[int]:
@@ -103,10 +104,10 @@ def _export_table(rows: DataFrame, folder: str, table: str, rows_per_file: int)
     spark, path = rows.sparkSession, table_location(folder, table)
     text = rows.select(*[_written(c) for c in rows.columns])
     text.write.options(**LAYOUT, compression="gzip", maxRecordsPerFile=rows_per_file, emptyValue="").csv(path)
-    found = _read_files(spark, [path], rows.schema)
-    if _fingerprint(found.select(*[_read(f) for f in rows.schema.fields])) != _fingerprint(rows):
+    found = _read_files(spark, [path], rows.schema).select(F.col("_metadata.file_name").alias("_file"), *[_read(f) for f in rows.schema.fields])
+    counts = materialise(found.groupBy(F.col("_file").alias("file_name")).agg(*_row_sums(rows.columns)), "exported_rows")
+    if counts.agg(F.coalesce(F.sum("n_rows"), F.lit(0)), F.sum("row_hashes")).first()[:] != rows.agg(*_row_sums(rows.columns)).first()[:]:
         raise ChangedRows(f"{path} does not give back the rows of {table}")
-    counts = found.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("n_rows"))
     sizes = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select(
         F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("length").alias("n_bytes")
     )
