@@ -19,7 +19,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, StructField, StructType
 
 from starmart.jobs.staging import run_concurrently
 from starmart.session import materialise
@@ -32,6 +32,8 @@ ROWS_PER_FILE = 5_000_000
 # Backslashes come first, as the other escapes bring new ones.
 ESCAPES = (("\\", r"\\"), ("\t", r"\t"), ("\n", r"\n"), ("\r", r"\r"), ("\0", r"\0"))
 NULL = r"\N"
+# Values of these types are written without any character that needs an escape.
+PLAIN = (NumericType, BooleanType, DateType)
 LAYOUT = {"header": True, "sep": "\t", "quote": "", "encoding": "UTF-8", "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -49,21 +51,37 @@ def _written(name: str) -> Column:
     return F.coalesce(escaped, F.lit(NULL)).alias(name)
 
 
+def _written_plain(name: str) -> Column:
+    return F.coalesce(F.col(f"`{name}`").cast("string"), F.lit(NULL)).alias(name)
+
+
 def _read(field: StructField) -> Column:
     # The reader gives an empty field as null.
     text = F.coalesce(F.col(f"`{field.name}`"), F.lit(""))
+    if isinstance(field.dataType, PLAIN):
+        return F.when(text != NULL, text).cast(field.dataType).alias(field.name)
     plain = lambda piece: reduce(lambda t, pair: F.replace(t, F.lit(pair[1]), F.lit(pair[0])), ESCAPES[1:], piece)
     # Between doubled backslashes, every backslash begins another escape.
     value = F.array_join(F.transform(F.split(text, r"\\\\"), plain), "\\")
-    return F.when(text != NULL, value).cast(field.dataType).alias(field.name)
+    return F.when(~text.contains("\\"), text).when(text != NULL, value).cast(field.dataType).alias(field.name)
 
 
 def _row_sums(names: list[str]) -> list[Column]:
     """Row count and a sum of row hashes, which tell apart tables whose rows differ in any order."""
     columns = [F.col(f"`{c}`") for c in names]
     # The hash skips nulls, so their places are hashed as well.
-    hashed = F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(38,0)")
-    return [F.count(F.lit(1)).alias("n_rows"), F.sum(hashed).alias("row_hashes")]
+    hashed = F.xxhash64(*columns, *[c.isNull() for c in columns])
+    # Halves, as the sum of whole hashes would not fit a long.
+    halves = [F.sum(F.shiftright(hashed, 32)).alias("upper_hashes"), F.sum(hashed.bitwiseAND(0xFFFFFFFF)).alias("lower_hashes")]
+    return [F.count(F.lit(1)).alias("n_rows"), *halves]
+
+
+def _missing_values(schema: StructType) -> list[Column]:
+    """Nulls and empty texts in all columns together."""
+    count = lambda conditions: F.sum(reduce(Column.__add__, [c.cast("long") for c in conditions], F.lit(0).cast("long")))
+    nulls = [F.col(f"`{f.name}`").isNull() for f in schema.fields]
+    empty = [F.coalesce(F.col(f"`{f.name}`") == "", F.lit(False)) for f in schema.fields if isinstance(f.dataType, StringType)]
+    return [count(nulls).alias("n_nulls"), count(empty).alias("n_empty_texts")]
 
 
 def _numbers(spark: SparkSession, root: str) -> list[int]:
@@ -100,20 +118,20 @@ def read_exported(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def _export_table(rows: DataFrame, folder: str, table: str, rows_per_file: int) -> DataFrame:
-    """Write one table, compare it with its rows, and return its files."""
+    """Write one table, compare it with its rows, and return its files with what was found in them."""
     spark, path = rows.sparkSession, table_location(folder, table)
-    text = rows.select(*[_written(c) for c in rows.columns])
+    text = rows.select(*[_written_plain(f.name) if isinstance(f.dataType, PLAIN) else _written(f.name) for f in rows.schema.fields])
     text.write.options(**LAYOUT, compression="gzip", maxRecordsPerFile=rows_per_file, emptyValue="").csv(path)
     found = _read_files(spark, [path], rows.schema).select(F.col("_metadata.file_name").alias("_file"), *[_read(f) for f in rows.schema.fields])
-    counts = materialise(found.groupBy(F.col("_file").alias("file_name")).agg(*_row_sums(rows.columns)), "exported_rows")
-    if counts.agg(F.coalesce(F.sum("n_rows"), F.lit(0)), F.sum("row_hashes")).first()[:] != rows.agg(*_row_sums(rows.columns)).first()[:]:
+    counts = materialise(found.groupBy(F.col("_file").alias("file_name")).agg(*_row_sums(rows.columns), *_missing_values(rows.schema)), "exported_rows")
+    if counts.agg(F.coalesce(F.sum("n_rows"), F.lit(0)), F.sum("upper_hashes"), F.sum("lower_hashes")).first()[:] != rows.agg(*_row_sums(rows.columns)).first()[:]:
         raise ChangedRows(f"{path} does not give back the rows of {table}")
     sizes = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select(
         F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("length").alias("n_bytes")
     )
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
     return materialise(sizes.join(counts, "file_name", "left").select(
-        F.lit(table).alias("table_name"), "file_name", F.lit(columns).alias("columns"), F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "n_bytes"
+        F.lit(table).alias("table_name"), "file_name", F.lit(columns).alias("columns"), F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "n_bytes", "n_nulls", "n_empty_texts"
     ), "exported_files")
 
 
@@ -122,19 +140,12 @@ def export_text(spark: SparkSession, staged_root: str, root: str, tables: list[s
 
     A file holds at most ``rows_per_file`` rows. Every table is read back and
     compared before the manifest is written. Returns per table ``n_rows``,
-    ``n_nulls`` and ``n_empty_texts``, counted from the files on the manifest.
+    ``n_nulls`` and ``n_empty_texts``, counted as its files were read back.
     """
     root = root.rstrip("/")
     folder = f"{root}/{EXPORT}{max([0, *_numbers(spark, root)]) + 1}"
     files = run_concurrently([lambda t=t: _export_table(read_staged(spark, staged_root, t), folder, t, rows_per_file) for t in tables])
-    reduce(DataFrame.unionByName, files).coalesce(1).write.json(f"{folder}/{MANIFEST}")
-    return reduce(DataFrame.unionByName, [_summary(read_exported(spark, root, t), t) for t in tables])
-
-
-def _summary(rows: DataFrame, table: str) -> DataFrame:
-    count = lambda conditions: F.coalesce(F.sum(reduce(Column.__add__, [c.cast("long") for c in conditions], F.lit(0).cast("long"))), F.lit(0).cast("long"))
-    texts = [F.coalesce(F.col(f.name) == "", F.lit(False)) for f in rows.schema.fields if isinstance(f.dataType, StringType)]
-    return rows.agg(
-        F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("n_rows"), count([F.col(c).isNull() for c in rows.columns]).alias("n_nulls"),
-        count(texts).alias("n_empty_texts"),
-    )
+    listed = reduce(DataFrame.unionByName, files)
+    listed.drop("n_nulls", "n_empty_texts").coalesce(1).write.json(f"{folder}/{MANIFEST}")
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_rows", "n_nulls", "n_empty_texts")]
+    return listed.groupBy("table_name").agg(*sums)

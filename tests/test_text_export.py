@@ -92,3 +92,17 @@ def test_the_exported_star_schema(spark, data_dir, folder):
         rows = duck.execute(load_sql(table)).fetchall()
         expected[table] = (len(rows), sum(r.count(None) for r in rows), sum(r.count("") for r in rows))
     assert {r["table_name"]: tuple(r)[1:] for r in tables.export_star_schema_text(spark, root).collect()} == expected
+
+
+def test_exported_files_are_read_once(spark, staged, tmp_path, monkeypatch):
+    read, original = [], text_export._read_files
+    monkeypatch.setattr(text_export, "_read_files", lambda spark, paths, schema: read.append(paths) or original(spark, paths, schema))
+    summary = text_export.export_text(spark, staged, str(tmp_path / "out"), TABLES)
+    assert {r["table_name"] for r in summary.collect()} == set(TABLES) and len(read) == len(TABLES)
+
+
+def test_only_texts_are_escaped(spark, staged, tmp_path, monkeypatch):
+    escaped, original = [], text_export._written
+    monkeypatch.setattr(text_export, "_written", lambda name: escaped.append(name) or original(name))
+    text_export.export_text(spark, staged, str(tmp_path / "out"), ["numbers"])
+    assert escaped == ["state"]
