@@ -8,8 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import same_rows
-from starmart.operators.keys import last_value_per_key, with_dense_id
+from starmart.operators import keys
+from starmart.operators.keys import distinct_with_dense_id, last_value_per_key, with_dense_id
 from starmart.plans import star
+from starmart.session import materialise
 from starmart.sources import inputs
 from starmart.sql import load_sql
 from tests.compare import diff, duckdb_connection
@@ -90,3 +92,19 @@ def test_range_shuffle_is_the_last_exchange_before_numbering(spark, sf0001):
     plan = positioned._jdf.queryExecution().executedPlan().toString()
     first_exchange = plan.index("Exchange")
     assert plan[first_exchange:].startswith("Exchange rangepartitioning")
+
+
+def test_distinct_rows_are_numbered_after_one_shuffle(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(keys, "materialise", lambda df, purpose: written.append(df) or materialise(df, purpose))
+    values = {"i": F.col("d").cast("int"), "s": F.col("s")}
+    rows = [(1.2, "b"), (1.1, "b"), (1.1, "b"), (0.0, None), (-0.0, None), (None, "a"), (2.0, "a"), (float(2), "a")] * 3
+    df = spark.createDataFrame(rows, "d double, s string").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = sorted((r["id"], r["i"], r["s"]) for r in distinct_with_dense_id(df, "id", values, apart=["d", "s"]).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == [(0, None, "a"), (1, 0, None), (2, 1, "b"), (3, 1, "b"), (4, 2, "a")]
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan[plan.index("Exchange"):].startswith("Exchange rangepartitioning")
