@@ -9,6 +9,7 @@ written anew. Loading a finished delivery again does nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from starmart.jobs.staging import run_concurrently
 from starmart.operators.keys import with_dense_id
 from starmart.plans import star
 from starmart.plans.star import TableSpec
+from starmart.session import materialise
 from starmart.sinks.files import table_location
 from starmart.sinks.folders import children, is_finished
 
@@ -36,17 +38,26 @@ def read_loaded(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(*folders) if folders else spark.createDataFrame([], spec.schema)
 
 
-def _append(rows: DataFrame, root: str, spec: TableSpec, delivery: str, only_new: bool) -> None:
-    spark = rows.sparkSession
+def missing_rows(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``table``, which has the same columns, lacks.
+
+    A table grows with every delivery, so only hashes of its rows are matched
+    with those of ``rows``. Rows that share one are then compared in full.
+    """
+    hashed = F.hash(*rows.columns).alias("_hash")
+    shared = materialise(table.select(hashed).join(rows.select(hashed), "_hash", "left_semi").distinct(), "shared_hashes")
+    alike = table.select("*", hashed).join(shared, "_hash", "left_semi").select(*rows.columns)
+    return rows.subtract(alike)
+
+
+def _append(numbered_rows: Callable[[DataFrame], DataFrame], spark: SparkSession, root: str, spec: TableSpec, delivery: str) -> None:
+    """Add what ``numbered_rows``, given the table so far, returns with ids from 0."""
     if delivery in loaded_deliveries(spark, root, spec):
         return
     table = read_loaded(spark, root, spec)
-    others = [c for c in spec.columns if c != spec.id_col]
-    if only_new:
-        rows = rows.select(*others).subtract(table.select(*others))
     highest = table.agg(F.max(spec.id_col)).first()[0]
     first = 0 if highest is None else highest + 1
-    numbered = with_dense_id(rows, spec.id_col, others).withColumn(spec.id_col, F.col(spec.id_col) + first)
+    numbered = numbered_rows(table).withColumn(spec.id_col, F.col(spec.id_col) + first)
     numbered.select(*spec.columns).write.mode("overwrite").parquet(f"{table_location(root, spec.name)}/{PREFIX}{delivery}")
 
 
@@ -56,12 +67,15 @@ def load_delivery(arrivals: DataFrame, root: str, delivery: str) -> None:
     New ids follow the highest so far. The fact table takes every distinct
     visit record of the delivery, the dimensions only rows they lack.
     """
-    visits = arrivals.select(*star.FACT_SOURCE_COLUMNS).distinct().select(*star.fact_visit_expressions())
-    run_concurrently([
-        partial(_append, visits, root, star.FACT_IMMIGRATION, delivery, False),
-        partial(_append, star.personal_rows(arrivals), root, star.DIM_IMMIGRATION_PERSONAL, delivery, True),
-        partial(_append, star.airline_rows(arrivals), root, star.DIM_IMMIGRATION_AIRLINE, delivery, True),
-    ])
+    def only_new(rows: DataFrame, spec: TableSpec) -> Callable[[DataFrame], DataFrame]:
+        return lambda table: with_dense_id(missing_rows(rows, table.select(*rows.columns)), spec.id_col, rows.columns)
+
+    steps = [
+        (lambda _: star.fact_immigration(arrivals), star.FACT_IMMIGRATION),
+        (only_new(star.personal_rows(arrivals), star.DIM_IMMIGRATION_PERSONAL), star.DIM_IMMIGRATION_PERSONAL),
+        (only_new(star.airline_rows(arrivals), star.DIM_IMMIGRATION_AIRLINE), star.DIM_IMMIGRATION_AIRLINE),
+    ]
+    run_concurrently([partial(_append, rows, arrivals.sparkSession, root, spec, delivery) for rows, spec in steps])
 
 
 def _equals(column: str, value: float) -> Column:

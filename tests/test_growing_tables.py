@@ -108,3 +108,15 @@ def test_stopped_compactions_and_later_loads(spark, small_files):
     report = {r[KEY]: (r["files_before"], r["files_after"]) for r in compaction.compact(spark, path, schema, KEY).collect()}
     assert report["07"] == (2, 1) and report["A B"] == (1, 1)
     assert same_rows(rows_of(spark, path, schema), [*before, (-1, "07")])
+
+
+def test_only_rows_that_may_be_equal_are_compared_with_the_table(spark, monkeypatch):
+    schema, nan = "i int, d double, s string", float("nan")
+    table = spark.createDataFrame([(1, 1.0, "a"), (2, nan, None), (3, 0.0, "c"), (4, None, "d"), (None, None, None)], schema)
+    rows = spark.createDataFrame([(1, 1.0, "a"), (2, nan, None), (3, -0.0, "c"), (4, None, "e"), (4, None, "e"), (None, None, None), (None, 1.0, None)], schema)
+    expected = {(4, None, "e"), (None, 1.0, None)}
+    found = deliveries.missing_rows(rows, table).collect()
+    assert len(found) == 2 and set(map(tuple, found)) == expected
+    # Even if all rows had one hash, none would be taken for another.
+    monkeypatch.setattr(F, "hash", lambda *_: F.lit(1))
+    assert set(map(tuple, deliveries.missing_rows(rows, table).collect())) == expected
