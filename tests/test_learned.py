@@ -202,3 +202,12 @@ def test_backtests_learn_from_earlier_years_only(spark, sf001):
     changed = {(r["port_code"], r["month"]): r for r in forecasts.backtest_port_forecast(later).collect()}
     assert {k: r["forecast"] for k, r in changed.items()} == {k: r["forecast"] for k, r in rows.items()}
     assert forecasts.backtest_port_forecast(history.limit(0)).count() == 0
+
+
+def test_latest_filings_are_sorted_after_the_shuffle_with_needed_columns_only(spark):
+    # Made-up filings: record 1 was filed three times, its last day is that of port B.
+    rows = [(1.0, "A", "20160101", "x"), (1.0, "B", "20160301", "y"), (1.0, "C", None, "z"), (2.0, "D", None, "x"), (None, "E", "20160101", "x")]
+    arrivals = spark.createDataFrame(rows, "cicid double, i94port string, dtadfile string, occup string")
+    latest = models.latest_filings(arrivals, F.col("i94port").alias("port"))
+    assert sorted(map(tuple, latest.collect())) == [(1, "B"), (2, "D")]
+    assert "Aggregate" not in latest._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[-1]
