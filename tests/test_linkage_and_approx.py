@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.checks import check_not_null
-from starmart.operators.graph import component_sizes, connected_components
+from starmart.operators.graph import component_sizes, connected_components, linked_components
 from starmart.plans import approx, linkage
 from starmart.sources import inputs
 from tests.compare import duckdb_connection, normalise
@@ -194,3 +194,11 @@ def test_samples_do_not_depend_on_how_files_are_split(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert drawn[0] == drawn[1] != []
+
+
+def test_only_nodes_that_share_a_group_are_linked(spark):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (3, "b"), (3, "c"), (4, "c"), (5, None), (6, "d"), (6, "e")]
+    memberships = spark.createDataFrame(rows, "node long, group string")
+    assert sorted(map(tuple, linked_components(memberships).collect())) == [(2, 2), (3, 2), (4, 2)]
+    everyone = connected_components(memberships.select("node"), memberships).collect()
+    assert sorted(map(tuple, everyone)) == [(1, 1), (2, 2), (3, 2), (4, 2), (5, 5), (6, 6)]
