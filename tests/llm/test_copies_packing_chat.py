@@ -143,3 +143,10 @@ def test_preferences_share_one_prompt(spark):
     assert [one["chosen"][s["start"] : s["end"]] for s in one["chosen_spans"]] == ["Good day.<|end|>\n"]
     assert [one["rejected"][s["start"] : s["end"]] for s in one["rejected_spans"]] == ["Go away.<|end|>\n"]
     assert set(got) == {1, 2} and got[2]["chosen"] == got[2]["rejected"] == ""
+
+
+def test_a_worker_keeps_its_words_between_tasks():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    first = packing.word_ids(path)
+    first["Kept"]
+    assert packing.word_ids(path) is first and "Kept" in first
