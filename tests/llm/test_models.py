@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -151,6 +152,16 @@ def test_every_round_visits_every_word_equally_often(spark, monkeypatch):
     assert len(visited) == lm.ROUNDS
 
 
+def test_training_leaves_no_copy_of_the_model_on_disk(spark):
+    def large_files() -> set[Path]:
+        return {f for f in Path(spark.sparkContext._temp_dir).rglob("*") if f.is_file() and f.stat().st_size > 2_000_000}
+
+    before, words = large_files(), np.arange(1000, dtype="<u4").tobytes()
+    model = lm.train(spark.createDataFrame([(words,)] * 4, "words binary"), np.full(20_000, 1 / 20_000), 0)
+    assert model.flat().nbytes > 2_000_000
+    assert large_files() <= before
+
+
 def test_empty_tables(spark):
     nothing = documents(spark).limit(0)
     assert language.identify_languages(nothing, language.train_language_model(nothing)).count() == 0
