@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from starmart.jobs.monthly import refresh_reporting_month
 from starmart.plans.star import FACT_IMMIGRATION
 from starmart.sinks.catalog import create_database_if_absent, create_table_if_absent, load_parquet_into_table
-from starmart.sinks.files import read_staged, table_location, write_parquet_partitioned
+from starmart.sinks.files import read_staged, table_location, write_parquet_overwrite, write_parquet_partitioned
 from starmart.sources import inputs
 
 STATES = ["NY", None, "", "99", "a/b", " qa", "x.y"]
@@ -39,6 +40,15 @@ def test_rewrite_lacking_a_state_removes_its_folder(spark, tmp_path):
     assert read_staged(spark, root, "fact_immigration").count() == 1
 
 
+def test_staged_files_are_written_compactly(spark, tmp_path):
+    root, rows = str(tmp_path), fact_rows(spark, ["NY", "CA"])
+    write_parquet_partitioned(rows, root, "by_state", "state_code")
+    write_parquet_overwrite(rows, root, "whole")
+    for table in ("by_state", "whole"):
+        files = list((tmp_path / table).rglob("*.parquet"))
+        assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
 def test_load_matches_columns_by_name_and_appends(spark, tmp_path):
     root = str(tmp_path / "staged")
     rows = fact_rows(spark, ["NY", "CA", None])
