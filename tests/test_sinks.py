@@ -45,8 +45,9 @@ def test_staged_files_are_written_compactly(spark, tmp_path):
     write_parquet_partitioned(rows, root, "by_state", "state_code")
     write_parquet_overwrite(rows, root, "whole")
     for table in ("by_state", "whole"):
-        files = list((tmp_path / table).rglob("*.parquet"))
-        assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+        found = [pq.ParquetFile(f).metadata for f in (tmp_path / table).rglob("*.parquet")]
+        # A file without rows has no row group.
+        assert {m.row_group(i).column(0).compression for m in found for i in range(m.num_row_groups)} == {"ZSTD"}
 
 
 def test_load_matches_columns_by_name_and_appends(spark, tmp_path):
