@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -162,6 +163,29 @@ def test_training_leaves_no_copy_of_the_model_on_disk(spark):
     assert large_files() <= before
 
 
+def test_training_tasks_hold_few_copies_of_the_model(spark, monkeypatch):
+    words, peaks = np.arange(1000, dtype="<u4").tobytes(), []
+
+    def fit_here(_, fit, size):
+        tracemalloc.start()
+        try:
+            changes = list(fit(iter([pa.RecordBatch.from_arrays([pa.array([words], pa.binary())], ["words"])])))
+            peaks.append(tracemalloc.get_traced_memory()[1] / (4 * size))
+        finally:
+            tracemalloc.stop()
+        return sum(changes)
+
+    monkeypatch.setattr(lm, "sum_arrays", fit_here)
+    lm.train(spark.createDataFrame([(b"",)], "words binary"), np.full(200_000, 1 / 200_000), 0)
+    assert max(peaks) < 5
+
+
+def test_rows_of_one_place_are_added_up():
+    at, rows = np.array([7, 2, 7, 0, 2, 7]), np.arange(12, dtype=np.float32).reshape(6, 2)
+    places, sums = lm._sum_rows(at, rows)
+    assert dict(zip(places.tolist(), sums.tolist(), strict=True)) == {0: [6, 7], 2: [10, 12], 7: [14, 17]}
+
+
 def test_empty_tables(spark):
     nothing = documents(spark).limit(0)
     assert language.identify_languages(nothing, language.train_language_model(nothing)).count() == 0
